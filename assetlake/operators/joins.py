@@ -68,3 +68,25 @@ def forward_band(anchors: DataFrame, targets: DataFrame, key: str, time_col: str
         F.explode(F.sequence(F.date_sub(F.col(time_col), high), F.date_sub(F.col(time_col), low))))
     left = anchors.withColumnRenamed(time_col, anchor_col)
     return left.join(expanded, [key, anchor_col], "inner")
+
+
+def align_on_spine(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """The rows of ``align(frames, keys)``, computed as left joins to a spine of keys.
+
+    For a key with no NULL part, a chain of full outer joins yields the
+    product of every frame's rows at that key, NULL-padded for frames
+    without one; left-joining each frame to the distinct keys of all frames
+    yields exactly that, and keeps one hash partitioning on ``keys`` through
+    every join, where a full-join chain loses it at each step.  Rows with a
+    NULL key part match nothing in a full outer join, so each appears once
+    on its own, as here.
+    """
+    keys = list(keys)
+    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    spine = reduce(DataFrame.unionByName, [f.select(*keys).where(complete) for f in frames]).distinct()
+    joined = enrich(spine, [f.where(complete) for f in frames], keys)
+    columns = joined.columns
+    lone = [f.where(~complete) for f in frames]
+    padded = [part.select(*[F.col(c) if c in part.columns else F.lit(None).cast(joined.schema[c].dataType).alias(c)
+                            for c in columns]) for part in lone]
+    return reduce(DataFrame.unionByName, padded, joined)
