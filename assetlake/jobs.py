@@ -91,3 +91,18 @@ def top_100_by_market_cap(spark: SparkSession, root: str) -> DataFrame:
     f = Feeds(spark, root)
     return leaderboards.top_100_by_market_cap(identity.token_identity(f["tokens"], f["app_config"]),
                                               f["live_price"])
+
+
+def token_identity_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness and completeness of the asset key and slug among active assets."""
+    from assetlake.plans.quality import token_identity_checks as checks
+
+    f = Feeds(spark, root)
+    return checks(identity.token_identity(f["tokens"], f["app_config"]))
+
+
+def feed_load_report(spark: SparkSession, root: str) -> DataFrame:
+    """Load every feed with its declared schema and report counts, missing and repeated keys, coverage."""
+    from assetlake.plans.quality import feed_load_report as report
+
+    return report(spark, root)

@@ -11,14 +11,25 @@ from typing import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 NULL_KEY = "null key"
 REPEATED_KEY = "repeated key"
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Identical rows once; map columns are compared by their sorted entries."""
+    maps = [f.name for f in df.schema.fields if isinstance(f.dataType, T.MapType)]
+    if not maps:
+        return df.dropDuplicates()
+    surrogates = {f"_cmp_{c}": F.to_json(F.array_sort(F.map_entries(c))) for c in maps}
+    subset = [c for c in df.columns if c not in maps] + list(surrogates)
+    return df.withColumns(surrogates).dropDuplicates(subset).drop(*surrogates)
+
+
 def split_by_key(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, rejected rows with a ``reason`` column)."""
-    distinct = df.dropDuplicates()
+    distinct = distinct_rows(df)
     null_part = reduce_or([F.col(k).isNull() for k in keys])
     counted = distinct.withColumn("_rows", F.count(F.lit(1)).over(Window.partitionBy(*keys)))
     reason = F.when(null_part, F.lit(NULL_KEY)).when(F.col("_rows") > 1, F.lit(REPEATED_KEY))

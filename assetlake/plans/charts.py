@@ -37,7 +37,9 @@ def asset_names(tokens: DataFrame) -> DataFrame:
 
 
 def _since(df: DataFrame, time_col: str, mark) -> DataFrame:
-    return df if mark is None else df.where(F.col(time_col) >= F.lit(mark))
+    if mark is None:
+        return df
+    return df.where(F.col(time_col) >= F.lit(str(mark)).cast(df.schema[time_col].dataType))
 
 
 def chart_daily(ohlcv_daily: DataFrame, price_daily: DataFrame, trader_grades: DataFrame,
