@@ -116,3 +116,61 @@ def published_views(spark: SparkSession, feeds, store: Store, as_of) -> dict[str
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
+
+
+# Rows read from each feed by the development build; the correlation feed keeps one more.
+DEVELOPMENT_ROWS = 2
+DEVELOPMENT_ROWS_BY_FEED = {"correlations": 3}
+
+
+class CappedFeeds:
+    """A view of ``feeds`` reading only the first rows of each feed."""
+
+    def __init__(self, feeds, rows: int = DEVELOPMENT_ROWS, rows_by_feed: dict[str, int] | None = None):
+        self.feeds = feeds
+        self.rows = rows
+        self.rows_by_feed = DEVELOPMENT_ROWS_BY_FEED if rows_by_feed is None else rows_by_feed
+
+    def __getitem__(self, name: str) -> DataFrame:
+        return self.feeds[name].limit(self.rows_by_feed.get(name, self.rows))
+
+
+def development_build(feeds, as_of) -> DataFrame:
+    """Build every published dataset from a few rows of each feed; one row per dataset with its row count.
+
+    This is the quick build used while developing and in continuous
+    integration: it shows that every dataset still plans and runs, not
+    what the full feeds produce.
+    """
+    from functools import reduce as fold
+
+    from pyspark.sql import functions as F
+
+    capped = CappedFeeds(feeds)
+    trader_hub, investor_hub = hubs.trader_hub_current(capped, as_of), hubs.investor_hub_current(capped, as_of)
+    analytics = hubs.analytics_hub_current(trader_hub, investor_hub, capped, as_of)
+    info = hubs.info_hub_current(analytics, capped["live_price"])
+    trader_history = hubs.trader_hub_history(capped, trader_hub, as_of)
+    investor_history = hubs.investor_hub_history(capped, investor_hub, as_of)
+    daily = charts.chart_daily(capped["ohlcv_daily"], capped["price_daily"], capped["trader_grades"],
+                               capped["signals_daily"], capped["investor_grades"], capped["forecasts"],
+                               capped["resistance_support"], capped["tokens"])
+    datasets = {
+        "trader_hub_current": trader_hub,
+        "investor_hub_current": investor_hub,
+        "analytics_hub_current": analytics,
+        "trader_hub_history": trader_history,
+        "investor_hub_history": investor_history,
+        "analytics_hub_history": hubs.analytics_hub_history(trader_history, investor_history),
+        "info_hub_current": info,
+        "info_hub_top_10": hubs.info_hub_top(info, 10),
+        "info_hub_top_100": hubs.info_hub_top(info, 100),
+        "chart_daily": daily,
+        "chart_hourly": charts.chart_hourly(capped["ohlcv_hourly"], capped["price_hourly"],
+                                            capped["chart_grades_hourly"], capped["signals_hourly"],
+                                            capped["tokens"]),
+        "chart_live": charts.chart_live(daily, capped["ohlcv_daily"], capped["live_price"], as_of),
+    }
+    counts = [df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(F.lit(name).alias("dataset"), "rows")
+              for name, df in datasets.items()]
+    return fold(DataFrame.unionByName, counts)
