@@ -18,11 +18,21 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Size checks already made in this process, by the plan's semantic hash and bound.
+_CHECKED: dict[tuple[int, int], bool] = {}
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows; its answer is kept for
+    the same plan, so a job that joins one dimension several times counts it
+    once.
+    """
+    key = (df.semanticHash(), max_rows)
+    if key not in _CHECKED:
+        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(df) if _CHECKED[key] else df
 
 
 def enrich(spine: DataFrame, feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
