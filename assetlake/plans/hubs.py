@@ -107,10 +107,6 @@ ANALYTICS_HISTORY_COLUMNS = (
     "security_score", "activity_score", "repository_score", "collaboration_score", "exchange_list",
     "category_list")
 
-SHARED_PROFILE = [c for c in PROFILE_COLUMNS if c != "token_id"] + ["date", "timestamp", "exchange_list",
-                                                                     "category_list"]
-
-
 def run_stamp(as_of) -> tuple:
     """(today's date, the run time cut to the hour) as literal columns."""
     moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
