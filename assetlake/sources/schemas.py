@@ -130,7 +130,7 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
                                "project_age double"),
     "fundamental_grades": _daily("fundamental_grade double"),
     **{feed: _daily(f"{column} double") for feed, column in FUNDAMENTAL_SCORE_FEEDS.items()},
-    # reference feeds
+    # value-locked, community, fundraising and on-chain statistics feeds
     "token_tvl": _daily("tvl double, tvl_percent_change double"),
     "chain_tvl": _daily("tvl double, tvl_percent_change double"),
     "github_stats": _daily(
