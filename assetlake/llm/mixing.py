@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .ranks import ranked
+from .ranks import ranked, up_to
 from .stored import keep
 from .words import WORD
 
@@ -108,18 +108,14 @@ def mixed(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, se
     some = fitted.where("extra > 0 and extra < n").select(F.col("source").alias("of"), F.col("size").alias("long"), "extra")
     drawn = ranked(sized.where("size > 0"), ["source", "size"], F.col("order"), seed)
     last = drawn.join(some, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")) & (F.col("rank") == F.col("extra") - 1))
-    last = last.select(F.col("source").alias("of"), F.col("size").alias("long"), F.xxhash64("order", F.lit(seed)).alias("last"))
-    cut = fitted.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")), "left")
-    cut = keep(cut.select(F.col("source").alias("of"), F.col("size").alias("long"), "copies", "extra", "n", "last"))
-
-    return _placed(docs.withColumn("size", size), cut, of, seed)
-
-
-def _placed(docs: DataFrame, cut: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    docs = docs.join(sources.drop("at"), F.col("source").eqNullSafe(F.col("named")), "left").drop("named")
-    docs = docs.join(cut, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")), "left")
-    drawn = F.xxhash64(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(seed))
-    part = lambda x: F.pmod(F.shiftright(x, 40), F.lit(4096))
-    upto = (part(drawn) < part(F.col("last"))) | ((part(drawn) == part(F.col("last"))) & (drawn <= F.col("last")))
-    one_more = F.when(F.col("extra") >= F.col("n"), 1).when(F.col("extra") > 0, upto.cast("int")).otherwise(0)
-    return docs.withColumn("copies", F.coalesce(F.col("copies") + one_more, F.lit(0))).drop("of", "long", "extra", "n", "last")
+    last = last.select(F.col("source").alias("of"), F.col("size").alias("long"), F.col("order").alias("last"))
+    cut = fitted.join(last, F.col("source").eqNullSafe(F.col("of")) & (F.col("size") == F.col("long")), "left").drop("of", "long")
+    cut = keep(cut.select(*[F.col(c).alias(f"__{c}") for c in ("source", "size", "copies", "extra", "n", "last")]))
+
+    docs = docs.withColumn("size", size).withColumn("__order", order)
+    of = sources.select(F.col("source").alias("__named"), "source_size", "target")
+    docs = docs.join(of, F.col("source").eqNullSafe(F.col("__named")), "left")
+    docs = docs.join(cut, F.col("source").eqNullSafe(F.col("__source")) & (F.col("size") == F.col("__size")), "left")
+    one_more = F.when(F.col("__extra") >= F.col("__n"), 1).when(F.col("__extra") > 0, up_to(F.col("__order"), F.col("__last"), seed).cast("int")).otherwise(0)
+    docs = docs.withColumn("copies", F.coalesce(F.col("__copies") + one_more, F.lit(0)))
+    return docs.drop("__order", "__named", *cut.columns)

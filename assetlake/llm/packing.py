@@ -26,11 +26,11 @@ from .stored import keep
 from .words import pieces, split
 
 #: Token lengths are rounded up to a multiple of it in patterns.
-STEP = 8
+STEP = 16
 #: Distinct words whose tokens a Python worker keeps.
 CACHED = 1_000_000
-#: A solution is taken when no pattern can improve it by more than this share.
-ENOUGH = 1e-4
+#: A solution is taken when it needs at most this share more than any could: by its volume, or by its prices.
+ENOUGH = 5e-3
 
 
 class WordTokens:
@@ -105,22 +105,20 @@ def _cut(batches: Iterator[pa.RecordBatch], vocabulary: str, length: int, end_id
 
 def _best_pattern(prices: np.ndarray, sizes: np.ndarray, room: int) -> tuple[float, np.ndarray]:
     """The most valuable pieces, repeats allowed, that fit into `room`. Sizes ascend."""
-    value, choice = np.zeros(room + 1), np.full(room + 1, -1)
+    value, choice = np.zeros(room + 1), np.zeros(room + 1, np.int64)
+    price = np.full(room + 1, -np.inf)  # from the greatest size to 1, as value runs from 0
+    price[room - sizes] = prices
     for space in range(1, room + 1):
-        fit = np.searchsorted(sizes, space, "right")
+        worth = value[:space] + price[room - space : room]
+        best = int(worth.argmax())
         value[space] = value[space - 1]
-        if fit:
-            worth = value[space - sizes[:fit]] + prices[:fit]
-            best = int(np.argmax(worth))
-            if worth[best] > value[space] + 1e-12:
-                value[space], choice[space] = worth[best], best
+        if worth[best] > value[space] + 1e-12:
+            value[space], choice[space] = worth[best], space - best
+    number = np.searchsorted(sizes, choice)
     pattern, space = np.zeros(len(sizes), np.int64), room
     while space > 0:
-        if choice[space] < 0:
-            space -= 1
-        else:
-            pattern[choice[space]] += 1
-            space -= sizes[choice[space]]
+        pattern[number[space]] += choice[space] > 0
+        space -= max(1, choice[space])
     return float(value[room]), pattern
 
 
@@ -130,7 +128,10 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple
     patterns = np.diag(room // sizes)
     inverse = np.diag(1.0 / (room // sizes))
     used = inverse @ demand
+    enough = (1 + ENOUGH) * (sizes @ demand) / room
     for _ in range(50 * n):
+        if used.sum() <= enough:
+            break
         value, new = _best_pattern(inverse.sum(axis=0), sizes, room)
         if value <= 1 + ENOUGH:
             break
