@@ -67,7 +67,7 @@ def line_quality(spark: SparkSession, folder: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of each document by its worst window, learned from four fifths of the labelled ones."""
     docs, out = _table(spark, folder, "documents"), held_out("doc_id", folds=5, fold=0)
-    sample = labelled(docs, _table(spark, folder, "labels"), "toxic", each=(1000, 1000), without=out)
+    sample = labelled(docs, _table(spark, folder, "labels"), "toxic", each=(2000, 1000), without=out)
     found = toxicity.rated(docs.select("doc_id", "text"), toxicity.learned(sample))
     return found.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -28,6 +28,9 @@ UNITS, VECTOR, TRIPLES = 8, 8, 4096
 #: Documents of the sample that must have a word for it to get a vector of its own.
 OFTEN = 10
 
+#: Steps of training in a round; small samples are gone through several times.
+LEAST_STEPS = 40
+
 #: What parts words here: all ASCII but letters.
 NO_LETTER = np.zeros(256, bool)
 NO_LETTER[:128] = True
@@ -72,6 +75,13 @@ def inputs(words: Words, vocabulary: np.ndarray) -> Inputs:
     return Inputs(word, triples.astype(np.int64), at, np.where(inside, code[np.minimum(each, max(0, len(code) - 1))] if len(code) else 0, -1), text)
 
 
+def _summed(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:
+    """The values added up by row."""
+    each = values.shape[1]
+    at = (row[:, None] * each + np.arange(each)).ravel()
+    return np.bincount(at, values.ravel(), rows * each).reshape(rows, each).astype(np.float32)
+
+
 class Network:
     """Weights by name. Gates are in the order reset, update, candidate; the last axis of 2 is the direction."""
 
@@ -128,7 +138,7 @@ class Network:
         weighed = error[:, None] * heed * (value - (heed * value).sum(axis=1, keepdims=True))
         out["attend"] = np.einsum("bt,btk->k", weighed, states)
         back = error[:, None, None] * heed[:, :, None] * w["out"] + weighed[:, :, None] * w["attend"]
-        to_vectors = np.zeros_like(vectors)
+        to_words = []
         carried = np.zeros((len(windows), u), np.float32)
         for i, (d, t, state, gates, new, y) in enumerate(reversed(trace)):
             if i == WINDOW:
@@ -144,10 +154,13 @@ class Network:
             out["again"][d] += state.T @ to_y
             out["bias"][d] += to_x.sum(axis=0)
             out["into"][d] += vectors[windows[:, t]].T @ to_x
-            np.add.at(to_vectors, windows[:, t], to_x @ w["into"][d].T)
-        np.add.at(out["words"], x.word, to_vectors[:, :VECTOR])
+            to_words.append(to_x @ w["into"][d].T)
+        order = np.concatenate([windows[:, t] for _, t, *_ in reversed(trace)])
+        inside = order >= 0
+        to_vectors = _summed(order[inside], np.concatenate(to_words)[inside], len(vectors))
+        out["words"] = _summed(x.word, to_vectors[:, :VECTOR], len(w["words"]))
         size = np.diff(x.at)
-        np.add.at(out["triples"], x.triples, np.repeat(to_vectors[:, VECTOR:] / size[:, None], size, axis=0))
+        out["triples"] = _summed(x.triples, np.repeat(to_vectors[:, VECTOR:] / size[:, None], size, axis=0), TRIPLES)
         return out
 
     def ratings(self, x: Inputs, texts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,10 +183,10 @@ def _some(x: Inputs, windows: np.ndarray) -> tuple[Inputs, np.ndarray]:
     return Inputs(x.word[used], triples, at, windows, x.text), number.reshape(windows.shape) - gap
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, batch: int = 64, rate: float = 0.02, seed: int = 4) -> Network:
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 5, batch: int = 64, rate: float = 0.02, seed: int = 4) -> Network:
     """A network trained on texts and their labels, 0 or 1."""
     words = split(texts, NO_LETTER, LOWER)
-    held, n = np.unique(np.unique(np.stack([words.hashes(), words.text.astype(np.uint64)]), axis=1)[0], return_counts=True)
+    held, n = np.unique(pd.DataFrame({"word": words.hashes(), "text": words.text}).drop_duplicates()["word"], return_counts=True)
     network, draw = Network(held[n >= OFTEN], seed), np.random.default_rng(seed)
     x = inputs(words, network.vocabulary)
     mean, square = ({k: np.zeros_like(v) for k, v in network.weights.items()} for _ in range(2))
@@ -184,7 +197,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 8, batch: int = 64, ra
         worst = order[np.append(x.text[order][1:] != x.text[order][:-1], True)]
         calm = np.flatnonzero(toxic[x.text] == 0)
         chosen = np.concatenate([worst, draw.choice(calm, min(len(calm), len(worst) // 2), replace=False)])
-        draw.shuffle(chosen)
+        chosen = np.concatenate([draw.permutation(chosen) for _ in range(-(-LEAST_STEPS * batch // len(chosen)))])
         for at in range(0, len(chosen), batch):
             pace = rate * (1 - (round_ + at / len(chosen)) / rounds)
             some = chosen[at : at + batch]

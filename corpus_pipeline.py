@@ -21,7 +21,7 @@ from assetlake.llm.surrogates import with_surrogates
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose worst window is likelier harmless than toxic; those without text stay."""
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    network = toxicity.learned(labelled(docs, labels, "toxic", each=(1000, 1000)))
+    network = toxicity.learned(labelled(docs, labels, "toxic", each=(2000, 1000)))
     return toxicity.rated(docs, network).where("score < 0.5").select(*docs.columns)
 
 
