@@ -1,9 +1,7 @@
 """Join building blocks.
 
 Joins are declared logically; Spark's adaptive execution picks broadcast or
-sort-merge from measured sizes and splits skewed partitions.  The only
-explicit broadcast is ``broadcast_if_small``, which counts the side first and
-falls back to a shuffled join above the bound.
+sort-merge from measured sizes and splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -14,25 +12,10 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a dimension side may have to be broadcast explicitly.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-# Size checks already made in this process, by the plan's semantic hash and bound.
-_CHECKED: dict[tuple[int, int], bool] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows; its answer is kept for
-    the same plan, so a job that joins one dimension several times counts it
-    once.
-    """
-    key = (df.semanticHash(), max_rows)
-    if key not in _CHECKED:
-        _CHECKED[key] = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if _CHECKED[key] else df
+def one_per_key(df: DataFrame, key: str = "token_id") -> DataFrame:
+    """One row for each ``key``; of several, the one whose values come first as JSON text."""
+    rest = F.struct(*[c for c in df.columns if c != key])
+    return df.groupBy(key).agg(F.min_by(rest, F.to_json(rest)).alias("_row")).select(key, "_row.*")
 
 
 def enrich(spine: DataFrame, feeds: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

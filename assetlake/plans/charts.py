@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlake.functions.numeric import impute_fdv, zero_to_null
-from assetlake.operators.joins import broadcast_if_small, enrich
+from assetlake.operators.joins import enrich
 from assetlake.plans.market import live_price_front
 from assetlake.plans.trader import today_of
 
@@ -33,7 +33,7 @@ CHART_HOURLY_COLUMNS = (
 def asset_names(tokens: DataFrame) -> DataFrame:
     """Name, upper-case ticker and slug per asset id, broadcast when small enough."""
     names = tokens.select(F.col("id").alias("token_id"), "name", F.upper("symbol").alias("token_symbol"), "cg_id")
-    return broadcast_if_small(names)
+    return names
 
 
 def _since(df: DataFrame, time_col: str, mark) -> DataFrame:

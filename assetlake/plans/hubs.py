@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlake.operators.joins import align_on_spine, merge_preferring
+from assetlake.operators.joins import align_on_spine, merge_preferring, one_per_key
 from assetlake.operators.snapshot import table_max
 from assetlake.plans import identity as ident
 from assetlake.plans import investor as inv
@@ -111,11 +111,12 @@ def run_stamp(as_of) -> tuple:
     """(today's date, the run time cut to the hour) as literal columns."""
     moment = as_of if isinstance(as_of, dt.datetime) else dt.datetime.fromisoformat(str(as_of))
     hour = moment.replace(minute=0, second=0, microsecond=0, tzinfo=None)
-    return F.lit(moment.date()).alias("date"), F.lit(hour).cast("timestamp_ntz").alias("timestamp")
+    return F.lit(moment.date()).alias("date"), F.lit(hour.isoformat(sep=" ")).cast("timestamp_ntz").alias("timestamp")
 
 
 def _chain(spine: DataFrame, parts) -> DataFrame:
-    return reduce(lambda acc, part: acc.join(part, "token_id", "left"), parts, spine)
+    """The spine with every part's columns; parts that repeat an asset give it one row."""
+    return reduce(lambda acc, part: acc.join(one_per_key(part), "token_id", "left"), parts, spine)
 
 
 def _lists(feeds) -> list[DataFrame]:
@@ -125,7 +126,7 @@ def _lists(feeds) -> list[DataFrame]:
 
 def trader_hub_current(feeds, as_of) -> DataFrame:
     """One document per active asset: profile, lists, grades, signals, forecasts, scenarios, levels, TVL."""
-    profile = ident.token_profile(feeds["tokens"], feeds["app_config"])
+    profile = one_per_key(ident.token_profile(feeds["tokens"], feeds["app_config"]))
     trader_grade = trd.trader_grade_change(feeds["trader_grades"]).select(
         "token_id", F.col("trader_grade").alias("tm_trader_grade"),
         F.col("trader_grade_24h_pct_change").alias("tm_trader_grade_24h_pct_change"))
@@ -167,7 +168,7 @@ def investor_features(feeds, links: DataFrame, spine: DataFrame) -> DataFrame:
 
 def investor_hub_current(feeds, as_of) -> DataFrame:
     """One document per active asset: profile, lists, investor, fundamental, social, scan and valuation data."""
-    profile = ident.token_profile(feeds["tokens"], feeds["app_config"])
+    profile = one_per_key(ident.token_profile(feeds["tokens"], feeds["app_config"]))
     links = ident.token_links(feeds["tokens"], feeds["app_config"])
     with_lists = _chain(profile, _lists(feeds))
     return investor_features(feeds, links, with_lists).select(*run_stamp(as_of), *INVESTOR_HUB_COLUMNS[2:])
@@ -197,7 +198,7 @@ def info_hub_top(info_hub: DataFrame, k: int) -> DataFrame:
 
 
 def _identity_with_lists(feeds) -> DataFrame:
-    return _chain(ident.token_identity(feeds["tokens"], feeds["app_config"]), _lists(feeds))
+    return _chain(one_per_key(ident.token_identity(feeds["tokens"], feeds["app_config"])), _lists(feeds))
 
 
 def trader_hub_history(feeds, trader_hub: DataFrame, as_of) -> DataFrame:

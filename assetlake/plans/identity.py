@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assetlake.functions.text import clean_platforms, first_url, prefixed, sentinel_to_null
-from assetlake.operators.joins import broadcast_if_small
 from assetlake.operators.nest import collect_objects
 
 # Status of assets that are published, and the settings key of the asset page prefix.
@@ -33,7 +32,7 @@ def active_assets(tokens: DataFrame, app_config: DataFrame) -> DataFrame:
         .select(F.col("key").alias("_setting"), F.col("value").alias("_page_prefix"))
     active = tokens.where(F.col("status") == ACTIVE_STATUS) \
         .withColumn("_setting", F.lit(PAGE_PREFIX_KEY))
-    return active.join(broadcast_if_small(settings), "_setting", "inner").drop("_setting")
+    return active.join(settings, "_setting", "inner").drop("_setting")
 
 
 def _identity_columns():

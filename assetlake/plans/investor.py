@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assetlake.functions.numeric import pct_change, to_whole
 from assetlake.functions.text import json_string_array
-from assetlake.operators.joins import align, align_on_spine
+from assetlake.operators.joins import align, align_on_spine, one_per_key
 from assetlake.operators.snapshot import Lag, latest_with_lags, table_latest, table_max, with_lags
 from assetlake.plans.trader import grade_change, in_history
 from assetlake.sources.schemas import DEFI_GROUPS, DEFI_PASS_THROUGH, FUNDAMENTAL_SCORE_FEEDS
@@ -194,8 +194,8 @@ def with_link_fallbacks(df: DataFrame, links: DataFrame) -> DataFrame:
     The fallback has the full object's fields, all NULL except the link,
     so both branches share one struct type.
     """
-    joined = df.join(links.select("token_id", *[F.col(c).alias(f"_link_{c}") for _, c in SOCIAL_FALLBACKS.values()]),
-                     "token_id", "left")
+    named = links.select("token_id", *[F.col(c).alias(f"_link_{c}") for _, c in SOCIAL_FALLBACKS.values()])
+    joined = df.join(one_per_key(named), "token_id", "left")
     replaced = {}
     for name, (field, link) in SOCIAL_FALLBACKS.items():
         struct_type = df.schema[name].dataType
@@ -208,7 +208,7 @@ def with_link_fallbacks(df: DataFrame, links: DataFrame) -> DataFrame:
 def social_metrics(identity: DataFrame, links: DataFrame, reddit: DataFrame, twitter: DataFrame,
                    telegram: DataFrame, website: DataFrame, github: DataFrame) -> DataFrame:
     """Per active asset, the five social objects with link fallbacks."""
-    spine = identity.select("token_id")
-    joined = reduce(lambda acc, part: acc.join(part, "token_id", "left"),
+    spine = identity.select("token_id").distinct()
+    joined = reduce(lambda acc, part: acc.join(one_per_key(part), "token_id", "left"),
                     [reddit, twitter, telegram, website, github], spine)
     return with_link_fallbacks(joined, links).select("token_id", *SOCIAL_FALLBACKS)

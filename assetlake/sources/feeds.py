@@ -34,39 +34,26 @@ def check_schema(name: str, stored, declared) -> None:
         raise FeedSchemaError(f"feed {name}: " + "; ".join(problems))
 
 
-def read_feed(spark: SparkSession, root: str, name: str, row_cap: int | None = None,
-              validate: bool = True) -> DataFrame:
-    """Read one feed with its declared schema.
-
-    ``row_cap`` keeps only that many rows of the feed; it exists for the
-    development build, which deliberately runs every dataset on a handful of
-    rows, and is never applied otherwise.
-    """
+def read_feed(spark: SparkSession, root: str, name: str, validate: bool = True) -> DataFrame:
+    """Read one feed with its declared schema."""
     declared = FEED_SCHEMAS[name]
     path = feed_path(root, name)
     if validate:
         check_schema(name, spark.read.parquet(path).schema, declared)
-    df = spark.read.schema(declared).parquet(path)
-    if row_cap is not None:
-        df = df.limit(row_cap)
-    return df
+    return spark.read.schema(declared).parquet(path)
 
 
 class Feeds:
     """Lazily loaded feeds of one folder, each read once per job."""
 
-    def __init__(self, spark: SparkSession, root: str, row_caps: dict[str, int] | None = None,
-                 default_cap: int | None = None, overrides: dict[str, DataFrame] | None = None):
+    def __init__(self, spark: SparkSession, root: str, overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self.row_caps = row_caps or {}
-        self.default_cap = default_cap
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            cap = self.row_caps.get(name, self.default_cap)
-            self._frames[name] = read_feed(self.spark, self.root, name, row_cap=cap)
+            self._frames[name] = read_feed(self.spark, self.root, name)
         return self._frames[name]
 
     def __contains__(self, name: str) -> bool:

@@ -1,4 +1,4 @@
-"""Stored tables on plain Parquet: snapshot overwrite, append, and keyed upsert with quarantine.
+"""Stored tables on plain Parquet: snapshot overwrite and keyed upsert with quarantine.
 
 A keyed table is partitioned by a month bucket of its time column and
 clustered by (token_id, time) within files.  An upsert rewrites only the
@@ -30,11 +30,18 @@ PERIOD = "period"
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table at ``path`` without its bucket column, or None when there is none."""
+    df = _stored(spark, path)
+    return df if df is None or PERIOD not in df.columns else df.where(F.col("token_id").isNotNull()).drop(PERIOD)
+
+
+def _stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """The files at ``path``, or None when there are none; a table that cannot be read is an error."""
     try:
-        df = spark.read.parquet(path)
-    except AnalysisException:
-        return None
-    return df.drop(PERIOD) if PERIOD in df.columns else df
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def write_snapshot(df: DataFrame, path: str, cluster_by: Sequence[str] = ("token_id",)) -> None:
@@ -42,11 +49,6 @@ def write_snapshot(df: DataFrame, path: str, cluster_by: Sequence[str] = ("token
     df.sortWithinPartitions(*cluster_by).write.mode("overwrite").parquet(path)
 
 
-def append(df: DataFrame, path: str) -> None:
-    """Keyless incremental insert."""
-    df.write.mode("append").parquet(path)
-
-
 def _period(time_col: str, bucket: str = "month"):
     """Partition bucket of a time: yyyymm for monthly buckets, yyyymmdd for daily ones."""
     month = F.year(time_col) * 100 + F.month(time_col)
@@ -61,9 +63,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(checkpoint_root(spark))
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], time_col: str, bucket: str = "month") -> None:
-    """Write the buckets present in ``df``, replacing them, range-clustered by key within files."""
+def write_clustered(df: DataFrame, path: str, keys: Sequence[str], time_col: str, bucket: str = "month",
+                    touched: DataFrame | None = None) -> None:
+    """Write the buckets present in ``df``, replacing them, range-clustered by key within files.
+
+    A bucket in ``touched`` that ``df`` has no row for is replaced by a row
+    without a key, which readers leave out: overwriting skips absent buckets.
+    """
     bucketed = df.withColumn(PERIOD, _period(time_col, bucket))
+    if touched is not None:
+        emptied = touched.join(bucketed.select(PERIOD).distinct(), PERIOD, "left_anti")
+        bucketed = bucketed.unionByName(emptied, allowMissingColumns=True)
     ordered = bucketed.repartitionByRange(PERIOD, *keys).sortWithinPartitions(PERIOD, *keys)
     ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy(PERIOD).parquet(path)
@@ -75,9 +85,8 @@ def _journal_path(path: str) -> str:
 
 def pending_mark(spark: SparkSession, path: str):
     """(True, mark) when the last upsert of ``path`` started and never finished, else (False, None)."""
-    try:
-        journal = spark.read.parquet(_journal_path(path))
-    except AnalysisException:
+    journal = _stored(spark, _journal_path(path))
+    if journal is None:
         return False, None
     last = journal.orderBy(F.col("at").desc(), F.col("phase").asc()).limit(1).collect()
     if last and last[0]["phase"] == "start":
@@ -119,7 +128,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[s
     accepted, rejected = split_by_key(new_rows, keys)
     rejected.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(quarantine_path)
 
-    stored = read_table(spark, path)
+    stored, touched_periods = read_table(spark, path), None
     if stored is None:
         result = accepted
     else:
@@ -133,6 +142,7 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[s
     # Cut lineage before overwriting buckets the plan reads from.
     ensure_checkpoint_dir(spark)
     result = result.checkpoint(eager=True)
-    write_clustered(result, path, keys, time_col, bucket)
+    write_clustered(result, path, keys, time_col, bucket, touched_periods)
     _journal(spark, path, run_id, "done", mark)
-    return read_table(spark, path)
+    after = read_table(spark, path)
+    return result if after is None else after

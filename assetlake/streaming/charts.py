@@ -78,9 +78,10 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Char
     if not buckets:
         batch.unpersist()
         return
-    touched = batch.select(*keys).distinct()
+    touched = batch.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     so_far = read_table(spark, received).where(F.col(BUCKET).isin(buckets))
-    feeds = {name: so_far.where(F.col(FEED) == name).select(*feed_columns[name]).join(touched, keys, "left_semi")
+    feeds = {name: so_far.where(F.col(FEED) == name).select(*feed_columns[name]).join(touched, same, "left_semi")
              for name in spec.feeds}
     rows = spec.build(feeds, tokens)
     upsert(spark, rows, target, keys, spec.time_col, quarantine, bucket=spec.bucket)
