@@ -27,7 +27,8 @@ BUDGET = 1 << 16
 def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many documents of each length to take so that their words come nearest to `budget` from below."""
     total = int(lengths @ counts)
-    taken = np.array([int(c) * budget // total for c in counts], np.int64) if total else np.zeros(len(counts), np.int64)
+    shared = max(0, budget - BUDGET // 2)  # the knapsack needs room to choose
+    taken = np.array([int(c) * shared // total for c in counts], np.int64) if total else np.zeros(len(counts), np.int64)
     left = budget - int(lengths @ taken)
     order = np.argsort(-lengths)
     for i in order:
