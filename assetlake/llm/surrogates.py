@@ -17,6 +17,7 @@ import re
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,13 +32,15 @@ TITLES = {
 GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[A-ZÀ-ÖØ-ÞЀ-Я][a-zß-öø-ÿа-џ]+(?:-[A-ZÀ-ÖØ-ÞЀ-Я][a-zß-öø-ÿа-џ]+)?"
 FOUND = re.compile(
-    r"(?P<email>[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
+    r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
     r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-]))"
     r"|(?P<number>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d))"
     r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,64})(?![0-9A-Za-z])|(?<=[=:] \")[^\s\"]{8,}(?=\"))"
     rf"|(?:(?<![^\W\d_])(?P<title>{'|'.join(GENDER)})\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?)"
 )
+#: What every text with an entity has; few other texts do.
+HINT = rf"@|\d[\d.]|[=:] \"|[0-9A-Fa-f]{{32}}|AKIA|ghp_|sk-|(?:{'|'.join(GENDER)})\.? "
 #: Syllables of made-up names, by script.
 SYLLABLES = {
     "latin": [a + b for a in "b d f g k l m n p r s t v".split() for b in "a e i o u".split()],
@@ -98,10 +101,19 @@ def _dressed(new: str, old: str, kind: str) -> str:
     return new.upper() if old.isupper() else new.capitalize() if kind.startswith("name") else new
 
 
+def _matches(text: str) -> Iterator[re.Match]:
+    """Matches of FOUND, which never cross a line, looked for only in lines with a hint."""
+    lines, start = text.split("\n"), 0
+    for line, hinted in zip(lines, pc.match_substring_regex(pa.array(lines, pa.string()), HINT).to_pylist(), strict=True):
+        if hinted:
+            yield from FOUND.finditer(text, start, start + len(line))
+        start += len(line) + 1
+
+
 def entities(text: str) -> list[tuple[int, int, Entity]]:
     """Where the text has which entities, in order."""
     found, names = [], {}
-    for m in FOUND.finditer(text):
+    for m in _matches(text):
         kind = m.lastgroup
         if m["title"]:
             gender = GENDER[m["title"]]
@@ -123,9 +135,14 @@ def entities(text: str) -> list[tuple[int, int, Entity]]:
     return found
 
 
+def _hinted(texts: pa.Array) -> list[str | None]:
+    """The texts, with None for those that can have no entity."""
+    return pc.if_else(pc.match_substring_regex(texts, HINT), texts, None).to_pylist()
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        known = {entity for text in batch.column("text").to_pylist() if text for _, _, entity in entities(text)}
+        known = {entity for text in _hinted(batch.column("text")) if text for _, _, entity in entities(text)}
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in known], pa.string()), pa.array([v for _, v in known], pa.string())], ["kind", "value"])
 
 
@@ -159,7 +176,7 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = {(c, *entity) for c, text in zip(batch.column("content").to_pylist(), batch.column("text").to_pylist(), strict=True) if text for _, _, entity in entities(text)}
+            rows = {(c, *entity) for c, text in zip(batch.column("content").to_pylist(), _hinted(batch.column("text")), strict=True) if text for _, _, entity in entities(text)}
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))], ["content", "kind", "value"])
 
     columns = docs.columns
@@ -175,8 +192,8 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, counts = [], []
-            for text, tried in zip(batch.column("text").to_pylist(), batch.column("__tries").to_pylist(), strict=True):
-                found = entities(text) if text else []
+            for text, hinted, tried in zip(batch.column("text").to_pylist(), _hinted(batch.column("text")), batch.column("__tries").to_pylist(), strict=True):
+                found = entities(hinted) if hinted else []
                 if found:
                     more = {(x["kind"], x["value"]): x["tries"] for x in tried or ()}
                     parts, at = [], 0
