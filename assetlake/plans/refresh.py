@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assetlake.operators.checks import run_checks
 from assetlake.plans import charts, hubs
-from assetlake.plans.quality import CONFIGURED_CHECKS
+from assetlake.plans.quality import CONFIGURED_CHECKS, feed_load_report
 from assetlake.sources.tables import read_table, table_mark, upsert, write_snapshot
 
 
@@ -40,7 +40,7 @@ def refresh_chart_hourly(spark: SparkSession, feeds, store: Store, name: str = "
     new_rows = charts.chart_hourly(feeds["ohlcv_hourly"], feeds["price_hourly"], feeds["chart_grades_hourly"],
                                    feeds["signals_hourly"], feeds["tokens"], since=mark)
     return upsert(spark, new_rows, target, ["token_id", "timestamp"], "timestamp", store.quarantine(name),
-                  mark=mark, bucket="day")
+                  bucket="day")
 
 
 def refresh_chart_daily(spark: SparkSession, feeds, store: Store, name: str = "chart_daily") -> DataFrame:
@@ -50,7 +50,7 @@ def refresh_chart_daily(spark: SparkSession, feeds, store: Store, name: str = "c
     new_rows = charts.chart_daily(feeds["ohlcv_daily"], feeds["price_daily"], feeds["trader_grades"],
                                   feeds["signals_daily"], feeds["investor_grades"], feeds["forecasts"],
                                   feeds["resistance_support"], feeds["tokens"], since=mark)
-    return upsert(spark, new_rows, target, ["token_id", "date"], "date", store.quarantine(name), mark=mark)
+    return upsert(spark, new_rows, target, ["token_id", "date"], "date", store.quarantine(name))
 
 
 def refresh_hub_histories(spark: SparkSession, feeds, store: Store, as_of,
@@ -79,7 +79,8 @@ def scheduled_refresh(spark: SparkSession, feeds, store: Store, as_of) -> DataFr
     histories, then report data quality over the stored results.
 
     Current hubs are written and read back before the datasets built on
-    them, so each is computed once.  Returns the quality report.
+    them, so each is computed once.  The live datasets are published as views
+    over the stored ones.  Returns the quality report.
     """
     write_snapshot(hubs.trader_hub_current(feeds, as_of), store.table("trader_hub_current"))
     write_snapshot(hubs.investor_hub_current(feeds, as_of), store.table("investor_hub_current"))
@@ -90,6 +91,7 @@ def scheduled_refresh(spark: SparkSession, feeds, store: Store, as_of) -> DataFr
     refresh_hub_histories(spark, feeds, store, as_of, trader_hub, investor_hub)
     refresh_chart_daily(spark, feeds, store)
     refresh_chart_hourly(spark, feeds, store)
+    published_views(spark, feeds, store, as_of)
     tables = {name: read_table(spark, store.table(name)) for name in
               ("trader_hub_current", "investor_hub_current", "analytics_hub_current", "trader_hub_history",
                "investor_hub_history", "analytics_hub_history", "chart_daily", "chart_hourly")}
@@ -98,6 +100,13 @@ def scheduled_refresh(spark: SparkSession, feeds, store: Store, as_of) -> DataFr
     return read_table(spark, store.table("quality_report"))
 
 
+def store_feed_load_report(spark: SparkSession, root: str, store: Store) -> DataFrame:
+    """Load every feed below ``root``, store the report of it as a table and return that."""
+    target = store.table("feed_load_report")
+    write_snapshot(feed_load_report(spark, root), target, cluster_by=("table",))
+    return read_table(spark, target)
+
+
 def published_views(spark: SparkSession, feeds, store: Store, as_of) -> dict[str, DataFrame]:
     """Read-time datasets over the stored hubs and charts and the live feed.
 

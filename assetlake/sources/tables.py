@@ -1,21 +1,21 @@
 """Stored tables on plain Parquet: snapshot overwrite and keyed upsert with quarantine.
 
-A keyed table is partitioned by a month bucket of its time column and
+A keyed table is partitioned by a month or day bucket of its time column and
 clustered by (token_id, time) within files.  An upsert rewrites only the
-months that hold keys of the new rows (dynamic partition overwrite): the
-stored rows of those months whose key is not in the new rows are carried
+buckets that hold keys of the new rows (dynamic partition overwrite): the
+stored rows of those buckets whose key is not in the new rows are carried
 over, the accepted new rows are added, and rejected keys (a NULL key part,
 or several distinct rows for one key) are left out of the table and
 appended, with their reason, to a quarantine table.
 
-Each upsert appends its start and its end to a journal beside the table.
-A run that stopped between the two is resumed by reusing its recorded
-mark, so a rerun rebuilds the same rows and leaves the same table.
+Overwriting removes old files before the new ones are in place.  So the new
+rows are first written in full beside the table and marked as ready; the next
+run puts ready rows in place again if the one before stopped on the way.
+The tables beside a table are replaced by each write and do not grow.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 from typing import Sequence
 
@@ -55,94 +55,73 @@ def _period(time_col: str, bucket: str = "month"):
     return (month * 100 + F.dayofmonth(time_col) if bucket == "day" else month).alias(PERIOD)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point reliable checkpoints at the session's ``spark.checkpoint.dir`` if not done yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        from assetlake.session import checkpoint_root
-        sc.setCheckpointDir(checkpoint_root(spark))
+def _beside(path: str, name: str) -> str:
+    return f"{path.rstrip('/')}__{name}"
 
 
-def write_clustered(df: DataFrame, path: str, keys: Sequence[str], time_col: str, bucket: str = "month",
-                    touched: DataFrame | None = None) -> None:
-    """Write the buckets present in ``df``, replacing them, range-clustered by key within files.
-
-    A bucket in ``touched`` that ``df`` has no row for is replaced by a row
-    without a key, which readers leave out: overwriting skips absent buckets.
-    """
-    bucketed = df.withColumn(PERIOD, _period(time_col, bucket))
-    if touched is not None:
-        emptied = touched.join(bucketed.select(PERIOD).distinct(), PERIOD, "left_anti")
-        bucketed = bucketed.unionByName(emptied, allowMissingColumns=True)
-    ordered = bucketed.repartitionByRange(PERIOD, *keys).sortWithinPartitions(PERIOD, *keys)
-    ordered.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(PERIOD).parquet(path)
+def _mark_ready(spark: SparkSession, path: str, ready: bool) -> None:
+    """Note whether rows wait to be put in place; a missing note, left by a stop in here, means none do."""
+    spark.createDataFrame([(ready,)], "ready boolean").coalesce(1) \
+        .write.mode("overwrite").parquet(_beside(path, "state"))
 
 
-def _journal_path(path: str) -> str:
-    return f"{path.rstrip('/')}__journal"
+def _put_in_place(spark: SparkSession, path: str, cluster_by: Sequence[str]) -> None:
+    """Overwrite the table, or the buckets that the ready rows have, with the ready rows."""
+    rows = spark.read.parquet(_beside(path, "ready"))
+    if PERIOD in rows.columns:
+        rows.repartitionByRange(PERIOD, *cluster_by).sortWithinPartitions(PERIOD, *cluster_by) \
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path)
+    else:
+        write_snapshot(rows, path, cluster_by)
+    _mark_ready(spark, path, False)
 
 
-def pending_mark(spark: SparkSession, path: str):
-    """(True, mark) when the last upsert of ``path`` started and never finished, else (False, None)."""
-    journal = _stored(spark, _journal_path(path))
-    if journal is None:
-        return False, None
-    last = journal.orderBy(F.col("at").desc(), F.col("phase").asc()).limit(1).collect()
-    if last and last[0]["phase"] == "start":
-        return True, last[0]["mark"]
-    return False, None
+def recover(spark: SparkSession, path: str, cluster_by: Sequence[str]) -> None:
+    """Finish the last ``replace`` of the table if it stopped after its rows were ready."""
+    state = _stored(spark, _beside(path, "state"))
+    if state is not None and state.where("ready").count():
+        _put_in_place(spark, path, cluster_by)
 
 
-def _journal(spark: SparkSession, path: str, run_id: str, phase: str, mark) -> None:
-    row = [(run_id, phase, None if mark is None else str(mark), dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
-    spark.createDataFrame(row, "run_id string, phase string, mark string, at timestamp_ntz") \
-        .coalesce(1).write.mode("append").parquet(_journal_path(path))
+def replace(spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
+    """Overwrite the table with ``df``, which may read from it; ``recover`` makes good a stop on the way."""
+    df.write.mode("overwrite").parquet(_beside(path, "ready"))
+    _mark_ready(spark, path, True)
+    _put_in_place(spark, path, cluster_by)
 
 
 def table_mark(spark: SparkSession, path: str, time_col: str):
-    """Greatest ``time_col`` in the stored table, or None for a missing or empty table.
-
-    A run left unfinished has its recorded mark reused instead.
-    """
-    unfinished, mark = pending_mark(spark, path)
-    if unfinished:
-        return None if mark is None else mark
+    """Greatest ``time_col`` in the stored table, or None for a missing or empty table."""
+    recover(spark, path, ("token_id", time_col))
     stored = read_table(spark, path)
-    if stored is None:
-        return None
-    return stored.agg(F.max(time_col)).first()[0]
+    return None if stored is None else stored.agg(F.max(time_col)).first()[0]
 
 
 def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[str], time_col: str,
-           quarantine_path: str, mark=None, bucket: str = "month") -> DataFrame:
+           quarantine_path: str, bucket: str = "month") -> DataFrame:
     """Apply ``new_rows`` to the table at ``path`` by key; returns the table after the run.
 
     Identical new rows count once.  Stored rows of a key present in the new
     rows are replaced by that key's accepted row, or by nothing when the key
-    is rejected; other stored rows stay.  ``mark`` is recorded in the journal
-    so that an interrupted run can be repeated exactly.
+    is rejected; other stored rows stay.
     """
-    run_id = uuid.uuid4().hex
-    _journal(spark, path, run_id, "start", mark)
-    accepted, rejected = split_by_key(new_rows, keys)
-    rejected.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(quarantine_path)
-
-    stored, touched_periods = read_table(spark, path), None
-    if stored is None:
-        result = accepted
-    else:
-        complete = new_rows.where(F.col(time_col).isNotNull())
-        touched_periods = complete.select(_period(time_col, bucket)).distinct()
-        touched_keys = new_rows.select(*keys).distinct()
-        in_touched = stored.withColumn(PERIOD, _period(time_col, bucket)) \
-            .join(touched_periods, PERIOD, "left_semi").drop(PERIOD)
-        carried = in_touched.join(touched_keys, list(keys), "left_anti").select(*accepted.columns)
-        result = carried.unionByName(accepted)
-    # Cut lineage before overwriting buckets the plan reads from.
-    ensure_checkpoint_dir(spark)
-    result = result.checkpoint(eager=True)
-    write_clustered(result, path, keys, time_col, bucket, touched_periods)
-    _journal(spark, path, run_id, "done", mark)
+    recover(spark, path, keys)
+    new_rows.write.mode("overwrite").parquet(_beside(path, "incoming"))
+    incoming = spark.read.schema(new_rows.schema).parquet(_beside(path, "incoming"))
+    accepted, rejected = split_by_key(incoming, keys)
+    rejected.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(quarantine_path)
+
+    result, stored = accepted.withColumn(PERIOD, _period(time_col, bucket)), _stored(spark, path)
+    if stored is not None:
+        # The buckets of the new rows are bounded by the calendar span they cover.
+        touched = [row[0] for row in incoming.select(_period(time_col, bucket)).distinct().collect() if row[0]]
+        carried = stored.where(F.col(PERIOD).isin(touched) & F.col("token_id").isNotNull()) \
+            .join(incoming.select(*keys).distinct(), list(keys), "left_anti")
+        result = carried.select(*result.columns).unionByName(result)
+        # Overwriting skips absent buckets, so an emptied one gets a row without a key, which readers leave out.
+        emptied = spark.createDataFrame([(period,) for period in touched], f"{PERIOD} int") \
+            .join(result.select(PERIOD).distinct(), PERIOD, "left_anti")
+        result = result.unionByName(emptied, allowMissingColumns=True)
+    replace(spark, result, path, keys)
     after = read_table(spark, path)
-    return result if after is None else after
+    return read_table(spark, _beside(path, "ready")) if after is None else after

@@ -80,7 +80,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Char
         return
     touched = batch.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    so_far = read_table(spark, received).where(F.col(BUCKET).isin(buckets))
+    known = F.col(BUCKET).isin([b for b in buckets if b is not None])
+    so_far = read_table(spark, received).where(known | F.col(BUCKET).isNull() if None in buckets else known)
     feeds = {name: so_far.where(F.col(FEED) == name).select(*feed_columns[name]).join(touched, same, "left_semi")
              for name in spec.feeds}
     rows = spec.build(feeds, tokens)
@@ -88,15 +89,18 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Char
     batch.unpersist()
 
 
-def start_chart_stream(spark: SparkSession, streams: dict[str, DataFrame], tokens: DataFrame, spec: ChartSpec,
-                       target: str, quarantine: str, received: str, checkpoint: str,
+def start_chart_stream(spark: SparkSession, streams: dict[str, DataFrame], read_tokens: Callable[[], DataFrame],
+                       spec: ChartSpec, target: str, quarantine: str, received: str, checkpoint: str,
                        available_now: bool = True) -> StreamingQuery:
-    """Start the stream; ``streams`` maps each feed of ``spec`` to a streaming DataFrame of its rows."""
+    """Start the stream; ``streams`` maps each feed of ``spec`` to a streaming DataFrame of its rows.
+
+    ``read_tokens`` is called in every batch, so that assets listed since the start are named.
+    """
     feed_columns = {name: streams[name].columns for name in spec.feeds}
     union = tagged_union(streams, spec)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, spec, feed_columns, tokens, received, target, quarantine)
+        apply_batch(spark, batch, batch_id, spec, feed_columns, read_tokens(), received, target, quarantine)
 
     writer = union.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

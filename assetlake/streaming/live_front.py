@@ -6,7 +6,8 @@ them with the stored front and keeps, per asset, the rows at the greatest
 replaces the held rows, a distinct one at the same instant is added and an
 identical one is ignored.  The merge is idempotent, so a batch replayed
 after a failure gives the same front.  The front holds a few rows per asset,
-so each batch rewrites it whole after cutting its lineage.
+so each batch rewrites it whole; a stop in the middle of that is made good
+by the next batch.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from assetlake.plans.market import live_price_front
-from assetlake.sources.tables import ensure_checkpoint_dir, read_table, write_snapshot
+from assetlake.sources.tables import read_table, recover, replace
 
 
 def merge_front(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -31,9 +32,8 @@ def start_front_stream(spark: SparkSession, snapshots: DataFrame, target: str, c
     """Start keeping ``target`` equal to the front of every snapshot received so far."""
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        merged = merge_front(read_table(spark, target), batch)
-        ensure_checkpoint_dir(spark)
-        write_snapshot(merged.checkpoint(eager=True), target)
+        recover(spark, target, ("token_id",))
+        replace(spark, merge_front(read_table(spark, target), batch), target, ("token_id",))
 
     writer = snapshots.writeStream.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

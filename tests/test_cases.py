@@ -182,8 +182,8 @@ def test_upsert_mark_semantics(spark, tmp_path):
     feed = spark.createDataFrame([(1, D(2025, 1, 3), 30.0), (1, D(2025, 1, 4), 40.0), (1, D(2025, 1, 5), 50.0)],
                                  schema)
     new_rows = feed.where(F.col("date") >= F.lit(mark))
-    upsert(spark, new_rows, target, ["token_id", "date"], "date", quarantine, mark=mark)
-    again = upsert(spark, new_rows, target, ["token_id", "date"], "date", quarantine, mark=mark)
+    upsert(spark, new_rows, target, ["token_id", "date"], "date", quarantine)
+    again = upsert(spark, new_rows, target, ["token_id", "date"], "date", quarantine)
     assert sorted(rows(again, "date", "v")) == [(D(2025, 1, 1), 1.0), (D(2025, 1, 2), 2.0), (D(2025, 1, 3), 3.0),
                                                 (D(2025, 1, 4), 40.0), (D(2025, 1, 5), 50.0)]
     assert read_table(spark, quarantine) is None or read_table(spark, quarantine).count() == 0

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import shutil
 import time
 
 import pytest
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from assetlake.operators.joins import one_per_key
 from assetlake.plans import hubs
-from assetlake.sources.tables import read_table, upsert
+from assetlake.sources import tables
+from assetlake.sources.tables import read_table, recover, replace, upsert
 
 
 def test_one_row_per_key_is_chosen_by_value(spark):
@@ -59,3 +61,32 @@ def test_unreadable_table_is_no_missing_one(spark, tmp_path):
     (tmp_path / "t.parquet").write_text("deliberately no Parquet file")
     with pytest.raises(Exception):
         read_table(spark, str(tmp_path)).count()
+
+
+def _stops_midway(monkeypatch, folder):
+    """Writes from now on stop when the old files are gone and the new ones not yet in place."""
+    def stopped(*_):
+        shutil.rmtree(folder)
+        raise InterruptedError("stopped for the test")
+
+    monkeypatch.setattr(tables, "_put_in_place", stopped)
+
+
+def test_stopped_upsert_is_finished_by_the_next_one(spark, tmp_path, monkeypatch):
+    store = lambda rows: upsert(spark, rows, str(tmp_path / "t"), ["token_id", "date"], "date", str(tmp_path / "q"))
+    store(_bars(spark, (1, 1, 10), (2, 1, 20), (1, 2, 30)))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        _stops_midway(patch, tmp_path / "t" / "period=202501")
+        store(_bars(spark, (2, 1, 21)))
+    after = store(_bars(spark, (3, 2, 40)))
+    assert sorted((r["token_id"], r["x"]) for r in after.collect()) == [(1, 10), (1, 30), (2, 21), (3, 40)]
+
+
+def test_stopped_replacement_loses_no_row(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "t")
+    replace(spark, _bars(spark, (1, 1, 10)), path, ("token_id",))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        _stops_midway(patch, tmp_path / "t")
+        replace(spark, read_table(spark, path).union(_bars(spark, (2, 1, 20))), path, ("token_id",))
+    recover(spark, path, ("token_id",))
+    assert sorted(r["x"] for r in read_table(spark, path).collect()) == [10, 20]

@@ -45,7 +45,7 @@ def test_hourly_chart_stream_restarts_and_applies_late_rows(spark, tmp_path):
 
     def run():
         streams = {name: feed_stream(spark, folders[name], FEED_SCHEMAS[name], 1) for name in HOURLY.feeds}
-        start_chart_stream(spark, streams, tokens, HOURLY, target, quarantine, received, checkpoint) \
+        start_chart_stream(spark, streams, lambda: tokens, HOURLY, target, quarantine, received, checkpoint) \
             .awaitTermination()
 
     run()
