@@ -124,12 +124,13 @@ def without_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     reaches = keep(some.mapInArrow(lambda x: _reaches(x, window), "doc_id long, content long, first long, last long, seed long, reach long"))
 
     earliest = keep(reaches.groupBy("seed", "reach").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last_doc")))
-    shared = earliest.groupBy("seed").agg(F.min("source").alias("least"), F.max("source").alias("most")).where("least != most").select("seed")
-    several = earliest.where("source != last_doc").drop("last_doc")
-    covered = reaches.join(several, ["seed", "reach"]).where("doc_id > source").select("doc_id", "content", "first", "last")
+    several = earliest.groupBy("seed").agg(F.min("source").alias("least"), F.max("source").alias("most")).where("least != most").select("seed", F.lit(True).alias("several"))
+    wanted = earliest.join(several, "seed", "left").where("several or source != last_doc")
+    met = reaches.join(wanted, ["seed", "reach"]).where("doc_id > source or several and doc_id = source")
+    met = keep(met.select("doc_id", "content", "first", "last", (F.col("doc_id") > F.col("source")).alias("repeat")))
+    covered = met.where("repeat").drop("repeat")
 
-    open_ = reaches.join(shared, "seed", "left_semi").join(several, ["seed", "reach"], "left").where("source is null or doc_id = source")
-    open_ = open_.groupBy("doc_id", "content").agg(F.collect_list(F.struct("first", "last")).alias("open"))
+    open_ = met.where("not repeat").groupBy("doc_id", "content").agg(F.collect_list(F.struct("first", "last")).alias("open"))
     ends = keep(some.join(open_, ["doc_id", "content"]).mapInArrow(lambda x: _extended(x, window), "doc_id long, content long, first long, seed long, whole long"))
     earliest = ends.groupBy("seed", "whole").agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last_doc")).where("source != last_doc")
     more = ends.join(earliest, ["seed", "whole"]).where("doc_id > source").select("doc_id", "content", "first", F.col("first").alias("last"))
