@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .samples import LONGEST
@@ -68,17 +68,16 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learned(docs: DataFrame, each: int = 400, seed: int = 10) -> Model | None:
-    """A model of the languages in `lang`, from the text of at most `each` documents of each; None without any.
+    """A model of the languages in `lang`, from the text of about `each` documents of each; None without any.
 
-    The documents are the first in a seeded order of their texts' hashes. Null texts and languages and texts
-    longer than LONGEST characters teach nothing.
+    A seeded hash of the text draws them, and copies count once. A language with fewer has all of them. Null
+    texts and languages and texts longer than LONGEST characters teach nothing.
     """
     known = docs.where("lang is not null and text != ''").where(F.length("text") <= LONGEST)
-    order = F.xxhash64("text", F.lit(seed))
-    hashed = known.select("lang", order.alias("order")).groupBy("lang", "order").agg(F.lit(1))
-    last = hashed.withColumn("at", F.row_number().over(Window.partitionBy("lang").orderBy("order"))).where(F.col("at") <= each)
-    chosen = F.broadcast(last.select("lang", "order"))
-    sample = known.select("lang", "text", order.alias("order")).join(chosen, ["lang", "order"]).dropDuplicates(["lang", "order"])
+    known = known.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("drawn"))
+    texts = known.groupBy("lang").agg(F.approx_count_distinct("drawn").alias("n"))
+    share = F.pmod("drawn", F.lit(1 << 31)) / (1 << 31)
+    sample = known.join(F.broadcast(texts), "lang").where(share * F.col("n") <= each).dropDuplicates(["lang", "drawn"])
     runs = sample.select("lang", "text").mapInArrow(_counted, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     return _model(runs["lang"].to_numpy(), runs["run"].to_numpy(), runs["n"].to_numpy()) if len(runs) else None
 
