@@ -2,9 +2,11 @@
 
 Documents are counted by source and length, so that only these counts, not documents, meet in one task.
 A source's target is whole copies of it and a remaining budget. The budget is first shared among the lengths
-in proportion to their counts. What is left of it is filled by a bounded knapsack: dynamic programming over
-all sums up to BUDGET words finds lengths that together miss it by the least. Which documents of a length are
-taken follows from a seeded hash, so reruns agree.
+in proportion to their counts; what rounding adds or takes at one length is made up for at the next, so short
+and long documents keep their shares in sources of any size. The words of about ROOM documents are left for a
+bounded knapsack: dynamic programming over all their sums, with documents in a seeded random order, finds
+those that together miss the budget by the least. Which documents of a length are taken follows from a seeded
+hash, so reruns agree.
 """
 
 from __future__ import annotations
@@ -20,29 +22,44 @@ from .ranks import ranked, up_to
 from .stored import keep
 from .words import WORD
 
-#: Words that the knapsack fills at most; longest lengths first bring the budget down to it.
-BUDGET = 1 << 16
+#: Words that the knapsack fills at most, and documents of mean length that it has room for.
+BUDGET, ROOM = 1 << 16, 24
+#: Documents that the knapsack tries one by one, before all others of a length at once.
+SINGLE = 1000
 
 
-def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+def _shares(lengths: np.ndarray, counts: np.ndarray, words: int, most: int) -> np.ndarray:
+    """Documents of each length, in proportion to the counts, of about `words` words and at most `most`. Lengths ascend."""
+    shares = np.cumsum(lengths * counts) * min(1.0, words / max(1, int(lengths @ counts)))
+    taken, sum_ = np.zeros(len(lengths), np.int64), 0
+    for i, (length, count, share) in enumerate(zip(lengths.tolist(), counts.tolist(), shares.tolist(), strict=True)):
+        taken[i] = max(0, min(count, int((share - sum_) / length + 0.5), (most - sum_) // length))
+        sum_ += int(taken[i]) * length
+    return taken
+
+
+def fill(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int = 6) -> np.ndarray:
     """How many documents of each length to take so that their words come nearest to `budget` from below."""
-    total = int(lengths @ counts)
-    shared = max(0, budget - BUDGET // 2)  # the knapsack needs room to choose
-    taken = np.array([int(c) * shared // total for c in counts], np.int64) if total else np.zeros(len(counts), np.int64)
-    left = budget - int(lengths @ taken)
-    order = np.argsort(-lengths)
-    for i in order:
-        if left <= BUDGET:
+    taken, left, ascending = np.zeros(len(lengths), np.int64), budget, np.argsort(lengths)
+    room = min(BUDGET // 2, ROOM * int(lengths @ counts) // max(1, int(counts.sum())))
+    while left > room:  # again only if long documents left a gap
+        fit = ascending[lengths[ascending] <= left]
+        more = _shares(lengths[fit], (counts - taken)[fit], left - room, left)
+        if not more.any():
             break
-        more = min(int(counts[i] - taken[i]), (left - BUDGET) // int(lengths[i]) + 1, left // int(lengths[i]))
-        taken[i] += more
-        left -= more * int(lengths[i])
+        taken[fit] += more
+        left -= int(lengths[fit] @ more)
     if left > BUDGET:
         return taken
 
+    draw, rest = np.random.default_rng(seed), (counts - taken)[ascending]
+    singles = draw.choice(int(rest.sum()), min(int(rest.sum()), SINGLE), replace=False) if rest.any() else np.zeros(0, np.int64)
+    singles = ascending[np.searchsorted(np.cumsum(rest), singles, "right")]
+    others = counts - taken - np.bincount(singles, minlength=len(lengths))
+    tried = [(i, 1) for i in singles] + [(i, int(others[i])) for i in ascending[draw.permutation(len(lengths))]]
     reached, steps, came = 1, [], np.full(left + 1, -1, np.int64)
-    for i in order:
-        spare, part = min(int(counts[i] - taken[i]), left // int(lengths[i])), 1
+    for i, n in tried:
+        spare, part = min(n, left // int(lengths[i])), 1
         while spare > 0 and not reached >> left & 1:
             part = min(part, spare)
             new = (reached << part * int(lengths[i])) & ~reached & ((1 << left + 1) - 1)
@@ -60,11 +77,11 @@ def fill(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     return taken
 
 
-def _fitted(lengths: pd.DataFrame) -> pd.DataFrame:
+def _fitted(lengths: pd.DataFrame, seed: int) -> pd.DataFrame:
     """Copies of every document of a length, and how many of them get one copy more."""
     size, target = int(lengths["source_size"].iloc[0]), int(round(lengths["target"].iloc[0]))
     copies = target // size if size else 0
-    extra = fill(lengths["size"].to_numpy(), lengths["n"].to_numpy(), target - copies * size)
+    extra = fill(lengths["size"].to_numpy(), lengths["n"].to_numpy(), target - copies * size, seed)
     return lengths[["at", "size"]].assign(copies=np.int32(copies), extra=extra)
 
 
@@ -103,7 +120,7 @@ def mixed(docs: DataFrame, weights: Sequence[int] = (1, 2, 3), most: int = 3, se
 
     of = sources.withColumnRenamed("source", "named")
     known = lengths.where("size > 0").join(of, F.col("source").eqNullSafe(F.col("named"))).drop("named")
-    fitted = known.groupBy("at").applyInPandas(_fitted, "at int, size long, copies int, extra long")
+    fitted = known.groupBy("at").applyInPandas(lambda x: _fitted(x, seed), "at int, size long, copies int, extra long")
     fitted = keep(known.select("source", "at", "size", "n").join(fitted, ["at", "size"]))
 
     some = fitted.where("extra > 0 and extra < n").select(F.col("source").alias("of"), F.col("size").alias("long"), "extra")

@@ -29,6 +29,19 @@ def test_fill_comes_as_near_as_any_choice():
     assert fill(np.array([3, 5]), np.array([100, 100]), 401) @ np.array([3, 5]) == 401
 
 
+def test_fill_takes_short_and_long_documents_alike():
+    for size in (300, 5000, 300_000):
+        drawn = np.random.default_rng(size).lognormal(5, 1, size).astype(int) + 1
+        lengths, counts = np.unique(drawn, return_counts=True)
+        for share in (0.2, 0.5, 0.8):
+            budget = int(share * drawn.sum())
+            taken = fill(lengths, counts, budget)
+            assert lengths @ taken == budget and (0 <= taken).all() and (taken <= counts).all()
+            for quarter in range(4):
+                own = np.cumsum(counts) * 4 // (size + 1) == quarter
+                assert taken[own].sum() / counts[own].sum() == pytest.approx(share, abs=0.12)
+
+
 def test_mixture_reaches_its_targets(documents, odd):
     rng = random.Random(6)
     docs = [(i, " ".join("w" * rng.randrange(1, 5) for _ in range(rng.randrange(1, 60))), None, rng.choice(["a", "b", "c", "c", "c", None])) for i in range(600)]
