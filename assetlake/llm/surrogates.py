@@ -1,8 +1,9 @@
 """Personal data and secrets replaced by keyed surrogates of the same type and form.
 
 The same entity gets the same surrogate wherever it occurs, and its letters' case, its signs and its number of
-digits stay. Names are found by their titles, which also tell the gender; surrogates keep gender and script,
-and later mentions of a name in the text follow it. Given and family names are entities of their own.
+digits stay. Names are found by titles, greetings, introductions and labels before them, or by a mail address
+in angle brackets after them. Titles and some greetings tell the gender; surrogates keep gender and script, and
+later mentions of a name in the text follow it. Given and family names are entities of their own.
 
 A surrogate is drawn from a hash of the secret key, the entity and a number of tries. Surrogates must differ
 from each other and from all entities that occur; both are checked over the whole corpus by shuffles on the
@@ -29,18 +30,54 @@ TITLES = {
     "f": "Mrs Ms Miss Frau Mme Madame Mlle Señora Sra Señorita Doña Lady Госпожа г-жа".split(),
     "x": "Dr Prof Professor Доктор".split(),
 }
-GENDER = {title: gender for gender, titles in TITLES.items() for title in titles}
+#: Greetings before a name, likewise.
+GREETINGS = {
+    "m": "Lieber Cher Querido Estimado Дорогой Уважаемый".split(),
+    "f": "Liebe Chère Querida Estimada Дорогая Уважаемая".split(),
+    "x": "Dear Hello Hi Hallo Bonjour Hola".split(),
+}
+GENDER = {word: gender for words in (TITLES, GREETINGS) for gender, some in words.items() for word in some}
+#: Capitalised words that follow greetings and labels but are no names.
+NO_NAMES = """Sir Sirs Madam All Team Everyone Everybody Friend Friends Customer Customers Colleague Colleagues Reader Readers World There
+    Kunde Kunden Kundin Kollegen Kolleginnen Freund Freunde Leser Leserinnen Welt Gott Grüße Gäste Eltern Mitglieder Zuschauer Client Clients Monde Cliente
+    Clientes Amigo Amigos Mundo The Unknown None""".split()
 _NAME = r"[A-ZÀ-ÖØ-ÞЀ-Я][a-zß-öø-ÿа-џ]+(?:-[A-ZÀ-ÖØ-ÞЀ-Я][a-zß-öø-ÿа-џ]+)?"
+_TITLE = "|".join(x for some in TITLES.values() for x in some)
+#: Greetings, introductions and labels before a name.
+_CUE = "|".join([
+    *(x for some in GREETINGS.values() for x in some),
+    "[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]on nom est|[Mm]e llamo|[Mm]i nombre es|[Мм]еня зовут",
+    "(?:[Nn]ame|[Nn]om|[Nn]ombre|Имя|Contact|Kontakt|Contacto|Author|Auteur|Autor|From|Von|De|[Ss]igned by):",
+])
+#: Settings with secret values: passwords can be plain words, unquoted keys have a digit.
+_PASSWORD = r"(?:[Pp]ass(?:word|wort|wd|phrase)|PASS(?:WORD|WORT|WD|PHRASE)|[Pp]wd|PWD|[Kk]ennwort|[Cc]ontraseña|[Mm]ot de passe|[Пп]ароль)"
+_KEY = r"(?:[Kk]ey|KEY|[Ss]ecret|SECRET|[Tt]oken|TOKEN|[Cc]redential|CREDENTIAL|[Ss]chlüssel|[Cc]lave)"
+_SET = r"(?:s|[_-][0-9A-Za-z_-]{1,20})?[\"']?[ \t]{0,4}(?:=>|:=|[=:])[ \t]{0,4}"
+#: How keys of known services begin.
+_MARK = r"(?:gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|AIza|[rs]k_(?:live|test)_|sk-|eyJ)"
+#: Phone numbers without a country: groups of 3, 3 and 4 digits, pairs, and area codes that begin with 0.
+_NATIONAL = (
+    r"(?:1[ .-])?(?:\d{3} \d{3} \d{4}|\d{3}\.\d{3}\.\d{4}|\d{3}-\d{3}-\d{4})"
+    r"|0[1-9](?:(?: \d\d){4}|(?:\.\d\d){4}|(?:-\d\d){4}|\d{8,9})"
+    r"|0[1-9]\d{1,3}[ /-](?:\d{5,8}|\d{3,4}[ -]\d{3,5}|\d\d(?: \d\d){2,3})"
+    r"|[6-9]\d\d(?: \d\d){3}|9\d \d{3} \d\d \d\d|[67]\d\d \d{3} \d{3}"
+)
 FOUND = re.compile(
     r"(?P<email>(?<![\w.+-])[\w.+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,})"
     r"|(?P<address>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))"
-    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?!\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-]))"
+    r"|(?P<phone>(?:\+\d{1,3}[ .-]?)?\(\d{2,4}\)[ .-]?\d{3,4}[ .-]\d{3,4}(?!\d)|\+\d{1,3}(?:[ .-]?\d{2,4}){3,4}(?![ .-]?\d)|(?<![\d-])\d{3}-\d{2,3}-\d{4}(?![\d-])"
+    rf"|\+\d(?:[ ./()-]{{0,2}}\d){{7,14}}(?!\d)|\(0\d{{1,4}}\) ?\d{{2,8}}(?:[ -]\d{{2,5}}){{0,3}}(?!\d)|(?<![\w/+-])(?<!\d[ .,])(?:{_NATIONAL})(?![\w/-]|[ .,]\d))"
     r"|(?P<number>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d))"
-    r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,64})(?![0-9A-Za-z])|(?<=[=:] \")[^\s\"]{8,}(?=\"))"
-    rf"|(?:(?<![^\W\d_])(?P<title>{'|'.join(GENDER)})\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?)"
+    r"|(?P<secret>(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128}|(?:AKIA|ghp_|sk-)[0-9A-Za-z]{16,64})(?![0-9A-Za-z])|(?<=[=:] \")[^\s\"]{8,}(?=\")"
+    rf"|(?<![0-9A-Za-z]){_MARK}[\w.-]{{15,}}\w)"
+    rf"|{_PASSWORD}{_SET}[\"']?(?P<secret_word>(?<=\")[^\"\n]{{4,}}(?=\")|(?<=')[^'\n]{{4,}}(?=')|(?<![\"'])[^\s\"'<>,;&]{{6,}})"
+    rf"|{_KEY}{_SET}[\"']?(?P<secret_key>(?<=\")[^\s\"]{{6,}}(?=\")|(?<=')[^\s']{{6,}}(?=')|(?<![\"'])(?=[^\s\"'<>()\[\],;&\d]*\d)[^\s\"'<>()\[\],;&]{{8,}})"
+    r"|[Bb]earer (?P<secret_bearer>[\w.~+/-]{16,}=*)"
+    r"|(?:[Tt]el|[Pp]hone|[Tt][eé]l[eéè][fp]h?one?o?|[Mm]obile?|[Hh]andy|[Ff]ax)(?:\.:|[.:])? ?(?P<phone_named>\d(?:[ ./-]?\d){6,14})(?!\d)"
+    rf"|(?:(?<![^\W\d_])(?:(?P<title>{_TITLE})\.?|(?P<cue>{_CUE})(?! (?:{_TITLE}|{'|'.join(NO_NAMES)})(?!\w))) |(?<!\w)(?={_NAME} {_NAME} <[^\s<>@]+@))(?P<first>{_NAME})(?: (?P<last>{_NAME}))?"
 )
 #: What every text with an entity has; few other texts do.
-HINT = rf"@|\d[\d.]|[=:] \"|[0-9A-Fa-f]{{32}}|AKIA|ghp_|sk-|(?:{'|'.join(GENDER)})\.? "
+HINT = rf"@|\d[\d.]|[=:] \"|[0-9A-Fa-f]{{32}}|AKIA|{_MARK}|(?:{_PASSWORD}|{_KEY}){_SET}|[Bb]earer |\d[ /-]\d|(?:{_TITLE})\.? |(?:{_CUE}) "
 #: Syllables of made-up names, by script.
 SYLLABLES = {
     "latin": [a + b for a in "b d f g k l m n p r s t v".split() for b in "a e i o u".split()],
@@ -114,9 +151,8 @@ def entities(text: str) -> list[tuple[int, int, Entity]]:
     """Where the text has which entities, in order."""
     found, names = [], {}
     for m in _matches(text):
-        kind = m.lastgroup
-        if m["title"]:
-            gender = GENDER[m["title"]]
+        if m["first"]:
+            gender = GENDER.get(m["title"] or m["cue"], "x")
             for part in ("first", "last"):
                 if m[part]:
                     family = part == "last" or not m["last"]
@@ -124,8 +160,9 @@ def entities(text: str) -> list[tuple[int, int, Entity]]:
                     names[m[part]] = (f"name:{'x' if family and script == 'latin' else gender}:{script}", m[part].lower())
                     found.append((*m.span(part), names[m[part]]))
         else:
-            value = re.sub(r"\D", "", m[0]) if kind in ("phone", "number") else m[0].lower()
-            found.append((*m.span(), (kind, value)))
+            kind, entity = m.lastgroup.partition("_")[0], m[m.lastgroup]
+            value = re.sub(r"\D", "", entity) if kind in ("phone", "number") else entity.lower()
+            found.append((*m.span(m.lastgroup), (kind, value)))
     if names:
         taken = {start for start, _, _ in found}
         spans = [(s, e) for s, e, _ in found]

@@ -105,6 +105,29 @@ def test_surrogates_keep_type_identity_and_difference(documents, odd):
     assert entities("plain words, 12 of them") == [] and surrogate(b"k", ("address", "1.22.133.4")).count(".") == 3
 
 
+# All persons, numbers and secrets are made up for the test.
+@pytest.mark.parametrize("text, kind, parts", [
+    *((f"Call {x} today", "phone", [x]) for x in (
+        "+33 1 23 45 67 89", "01 23 45 67 89", "01.23.45.67.89", "0123456789", "+33123456789", "555 123 4567", "555.123.4567", "1-555-123-4567",
+        "+44 (0)20 7946 0958", "020 7946 0958", "07700 900123", "030 12345678", "0171/1234567", "(030) 1234567", "+49 30 12345678", "612 345 678", "91 123 45 67")),
+    ("Tel: 5551234567.", "phone", ["5551234567"]),
+    *((x, "secret", ["Zq8-vB2_xK"]) for x in (
+        'key="Zq8-vB2_xK"', "key='Zq8-vB2_xK'", "API_KEY=Zq8-vB2_xK", "api_key: Zq8-vB2_xK", '{"secret":"Zq8-vB2_xK"}', "export TOKEN=Zq8-vB2_xK;", "client_secret = 'Zq8-vB2_xK'")),
+    ("password=opensesame", "secret", ["opensesame"]), ("Passwort: 'offen sei'", "secret", ["offen sei"]), ("Authorization: Bearer abcdefgh.ijklmnop", "secret", ["abcdefgh.ijklmnop"]),
+    *((x, "name", ["Anna", "Novak"]) for x in (
+        "Dear Anna Novak, hello", "my name is Anna Novak.", "Ich heiße Anna Novak", "Je m'appelle Anna Novak", "Me llamo Anna Novak", "Name: Anna Novak", "Liebe Anna Novak", "to Anna Novak <a@b")),
+])
+def test_entities_are_found_in_common_forms(text, kind, parts):
+    found = entities(text)
+    assert [text[start:end] for start, end, _ in found] == parts and {entity[0].partition(":")[0] for *_, entity in found} == {kind}
+
+
+def test_plain_text_has_no_entities():
+    for text in ("On 2024-01-02 at 10:30, 1 234 567 of 12 345 678 came", "3.14159 or 0.123 456", "The key: patience", "Dear Team, Liebe Grüße", "sorted(x, key=itemgetter(1))", "version 1.2.3, pages 100-200"):
+        assert entities(text) == []
+    assert [e[2] for e in entities("Dear Mr Smith")] == [("name:x:latin", "smith")]
+
+
 def test_trees_obey_their_directions():
     rng = np.random.default_rng(7)
     x = rng.random((2000, 2))
