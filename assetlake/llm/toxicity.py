@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from .words import LOWER, Words, pieces, split
 
-#: Words in a window, and from one window's first word to the next one's.
-WINDOW, STRIDE = 32, 24
+#: Words in a window, and from one window's first word to the next one's: half a window is whole in one wherever it lies.
+WINDOW, STRIDE = 32, 16
 UNITS, VECTOR, TRIPLES = 8, 8, 4096
 #: Documents of the sample that must have a word for it to get a vector of its own.
 OFTEN = 10

@@ -168,6 +168,14 @@ def test_network_learns_and_its_gradient_is_right():
     assert ((rating[:120] > 0.5) == toxic).mean() > 0.95 and (rating[120:] == 0).all()
 
 
+def test_a_passage_of_half_a_window_is_whole_in_one():
+    passage = "a b c d e f g h i j k l m n o p".split()
+    for before in range(1, 70):
+        words = split(pa.array([" ".join(["z"] * before + passage + ["z"] * 40)]))
+        windows = toxicity.inputs(words, np.zeros(0, np.uint64)).windows
+        assert any(set(range(1, 17)) <= set(row) for row in windows.tolist())
+
+
 def test_languages_are_told_apart(documents, odd):
     rng = random.Random(10)
     words = {"xx": "the and with from that this".split(), "yy": "der und mit von dass dies".split()}
