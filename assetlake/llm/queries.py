@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import language, line_field, toxicity, tree_rules
+from .filter_audit import failure_counts, filter_audit
+from .learned_partitions import nearest
 from .mixing import mixed
 from .near_copies import near_copies
 from .packing import packed
@@ -80,3 +82,14 @@ def linked_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def replaced_entities(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with surrogates for personal data and secrets; the key is this job's, not one for real data."""
     return with_surrogates(_table(spark, folder, "documents"), secret="corpus").select("doc_id", "n_replaced", "text")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to each whose vec_id is divisible by 50, by cosine."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each source, step by step, in every order."""
+    return filter_audit(failure_counts(_table(spark, folder, "documents"), _table(spark, folder, "labels")))
