@@ -1,9 +1,10 @@
 """Personal data and secrets replaced by keyed surrogates of the same type and form.
 
 The same entity gets the same surrogate wherever it occurs, and its letters' case, its signs and its number of
-digits stay. Names are found by titles, greetings, introductions and labels before them, or by a mail address
-in angle brackets after them. Titles and some greetings tell the gender; surrogates keep gender and script, and
-later mentions of a name in the text follow it. Given and family names are entities of their own.
+digits stay. Names are found by titles, greetings, introductions and labels before them, by a mail address in
+angle brackets after them, or as a common given name and a family name. Given names, titles and some greetings
+tell the gender; surrogates keep gender and script, and later mentions of a name in the text follow it. Given and
+family names are entities of their own. What has neither letters nor digits, as masked passwords, is no entity.
 
 A surrogate is drawn from a hash of the secret key, the entity and a number of tries. Surrogates must differ
 from each other and from all entities that occur; both are checked over the whole corpus by shuffles on the
@@ -23,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .stored import keep
+from .words import pieces
 
 #: Titles that come before a name, by the gender that they tell.
 TITLES = {
@@ -37,6 +39,17 @@ GREETINGS = {
     "x": "Dear Hello Hi Hallo Bonjour Hola".split(),
 }
 GENDER = {word: gender for words in (TITLES, GREETINGS) for gender, some in words.items() for word in some}
+#: Common given names, likewise; a capitalised word after one is taken for the family name.
+GIVEN = {
+    "m": """John James Robert Michael William David Richard Thomas Charles Daniel Matthew Anthony Mark Paul Steven Andrew Kevin Brian George Edward
+        Hans Peter Klaus Jürgen Wolfgang Stefan Andreas Markus Jean Pierre Michel Philippe Nicolas Julien José Juan Carlos Luis Miguel Javier Pedro
+        Иван Александр Сергей Дмитрий Андрей Алексей Михаил Николай""".split(),
+    "f": """Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Nancy Lisa Margaret Emily Michelle Laura Emma Olivia Julia Rachel
+        Anna Maria Ursula Monika Petra Sabine Claudia Katharina Marie Nathalie Isabelle Sophie Camille Chloé Carmen Ana Isabel Lucía Elena Sofía
+        Мария Елена Ольга Наталья Ирина Татьяна Светлана Анна""".split(),
+}
+GIVEN_GENDER = {name: gender for gender, names in GIVEN.items() for name in names}
+_GIVEN = "|".join(GIVEN_GENDER)
 #: Capitalised words that follow greetings and labels but are no names.
 NO_NAMES = """Sir Sirs Madam All Team Everyone Everybody Friend Friends Customer Customers Colleague Colleagues Reader Readers World There
     Kunde Kunden Kundin Kollegen Kolleginnen Freund Freunde Leser Leserinnen Welt Gott Grüße Gäste Eltern Mitglieder Zuschauer Client Clients Monde Cliente
@@ -74,10 +87,10 @@ FOUND = re.compile(
     rf"|{_KEY}{_SET}[\"']?(?P<secret_key>(?<=\")[^\s\"]{{6,}}(?=\")|(?<=')[^\s']{{6,}}(?=')|(?<![\"'])(?=[^\s\"'<>()\[\],;&\d]*\d)[^\s\"'<>()\[\],;&]{{8,}})"
     r"|[Bb]earer (?P<secret_bearer>[\w.~+/-]{16,}=*)"
     r"|(?:[Tt]el|[Pp]hone|[Tt][eé]l[eéè][fp]h?one?o?|[Mm]obile?|[Hh]andy|[Ff]ax)(?:\.:|[.:])? ?(?P<phone_named>\d(?:[ ./-]?\d){6,14})(?!\d)"
-    rf"|(?:(?<![^\W\d_])(?:(?P<title>{_TITLE})\.?|(?P<cue>{_CUE})(?! (?:{_TITLE}|{'|'.join(NO_NAMES)})(?!\w))) |(?<!\w)(?={_NAME} {_NAME} <[^\s<>@]+@))(?P<first>{_NAME})(?: (?P<last>{_NAME}))?"
+    rf"|(?:(?<![^\W\d_])(?:(?P<title>{_TITLE})\.?|(?P<cue>{_CUE})(?! (?:{_TITLE}|{'|'.join(NO_NAMES)})(?!\w))) |(?<!\w)(?={_NAME} {_NAME} <[^\s<>@]+@)|(?<!\w)(?=(?:{_GIVEN}) {_NAME}))(?P<first>{_NAME})(?: (?P<last>{_NAME}))?"
 )
 #: What every text with an entity has; few other texts do.
-HINT = rf"@|\d[\d.]|[=:] \"|[0-9A-Fa-f]{{32}}|AKIA|{_MARK}|(?:{_PASSWORD}|{_KEY}){_SET}|[Bb]earer |\d[ /-]\d|(?:{_TITLE})\.? |(?:{_CUE}) "
+HINT = rf"@|\d[\d.]|[=:] \"|[0-9A-Fa-f]{{32}}|AKIA|{_MARK}|(?:{_PASSWORD}|{_KEY}){_SET}|[Bb]earer |\d[ /-]\d|(?:{_TITLE})\.? |(?:{_CUE}) |(?:{_GIVEN}) [A-ZÀ-ÖØ-ÞЀ-Я]"
 #: Syllables of made-up names, by script.
 SYLLABLES = {
     "latin": [a + b for a in "b d f g k l m n p r s t v".split() for b in "a e i o u".split()],
@@ -85,6 +98,8 @@ SYLLABLES = {
 }
 ENDINGS = {"latin": {"m": "n", "f": "a", "x": "l"}, "cyrillic": {"m": "н", "f": "а", "x": "л"}}
 
+LETTERS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
 #: The kind of an entity and the form in which it is compared.
 Entity = tuple[str, str]
 
@@ -109,22 +124,30 @@ def _checks(digits: str) -> bool:
 
 
 def surrogate(secret: bytes, entity: Entity, tries: int = 0) -> str:
-    """What stands for the entity, in the form in which entities are compared."""
+    """What stands for the entity, in the form in which entities are compared.
+
+    Some forms have few surrogates, as 4-digit passwords, so that all may be taken; more tries make longer ones.
+    """
     kind, value = entity
     below = _drawn(secret, entity, tries)
+    more = tries // 4
+    if kind == "address" and more:
+        return ".".join(str(below(254) + 1) for _ in range(4))
     if kind == "address":
         return ".".join(str([below(9) + 1, below(90) + 10, below(154) + 100][len(x) - 1]) for x in value.split("."))
     if kind.startswith("name"):
         _, gender, script = kind.split(":")
         return "".join(SYLLABLES[script][below(len(SYLLABLES[script]))] for _ in range(3 + tries // 8)) + ENDINGS[script][gender]
-    if kind == "secret" and re.fullmatch("[0-9a-f]+", value):
-        return "".join("0123456789abcdef"[below(16)] for _ in value)
+    if kind == "secret" and re.fullmatch("[0-9a-f]+|[0-9A-F]+", value) and not value.isdigit():
+        out = "".join("0123456789abcdef"[below(16)] for _ in range(len(value) + more))
+        return out if value == value.lower() else out.upper()
+    ending = ""
     if kind == "email":
         local, _, domain = value.partition("@")
-        value, ending = f"{local}@{domain.rpartition('.')[0]}", ".example"
-    else:
-        ending = ""
-    out = "".join(str(below(10)) if x.isdigit() else "abcdefghijklmnopqrstuvwxyz"[below(26)] if x.isalpha() else x for x in value) + ending
+        value, ending = f"{local}{'x' * more}@{domain.rpartition('.')[0]}", ".example"
+    elif more:
+        value += ("0" if value.isdigit() else "x") * more
+    out = "".join(str(below(10)) if x.isdigit() else LETTERS[x.isupper()][below(26)] if x.isalpha() else x for x in value) + ending
     if kind == "number" and _checks(value):
         out = next(out[:-1] + x for x in "0123456789" if _checks(out[:-1] + x))
     return out
@@ -132,10 +155,14 @@ def surrogate(secret: bytes, entity: Entity, tries: int = 0) -> str:
 
 def _dressed(new: str, old: str, kind: str) -> str:
     """The surrogate with the signs and letter case of the text that it replaces."""
+    if kind == "secret":
+        return new
     if kind in ("phone", "number"):
         digits = iter(new)
-        return "".join(next(digits) if x.isdigit() else x for x in old)
-    return new.upper() if old.isupper() else new.capitalize() if kind.startswith("name") else new
+        return "".join(next(digits) if x.isdigit() else x for x in old) + "".join(digits)
+    if old.isupper():
+        return new.upper()
+    return new.capitalize() if kind.startswith("name") else "".join(x.upper() if y.isupper() else x for x, y in zip(new, old, strict=False)) + new[len(old) :]
 
 
 def _matches(text: str) -> Iterator[re.Match]:
@@ -157,12 +184,14 @@ def entities(text: str) -> list[tuple[int, int, Entity]]:
                 if m[part]:
                     family = part == "last" or not m["last"]
                     script = "cyrillic" if m[part][0] > "Ͽ" else "latin"
-                    names[m[part]] = (f"name:{'x' if family and script == 'latin' else gender}:{script}", m[part].lower())
+                    own = GIVEN_GENDER.get(m[part], gender)
+                    names[m[part]] = (f"name:{'x' if family and script == 'latin' else own}:{script}", m[part].lower())
                     found.append((*m.span(part), names[m[part]]))
         else:
             kind, entity = m.lastgroup.partition("_")[0], m[m.lastgroup]
-            value = re.sub(r"\D", "", entity) if kind in ("phone", "number") else entity.lower()
-            found.append((*m.span(m.lastgroup), (kind, value)))
+            value = re.sub(r"\D", "", entity) if kind in ("phone", "number") else entity if kind == "secret" else entity.lower()
+            if any(map(str.isalnum, value)):
+                found.append((*m.span(m.lastgroup), (kind, value)))
     if names:
         taken = {start for start, _, _ in found}
         spans = [(s, e) for s, e, _ in found]
@@ -174,11 +203,13 @@ def entities(text: str) -> list[tuple[int, int, Entity]]:
 
 def _hinted(texts: pa.Array) -> list[str | None]:
     """The texts, with None for those that can have no entity."""
-    return pc.if_else(pc.match_substring_regex(texts, HINT), texts, None).to_pylist()
+    hinted = pc.match_substring_regex(texts, HINT)
+    some = iter(texts.filter(hinted).to_pylist())
+    return [next(some) if x else None for x in hinted.to_pylist()]
 
 
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in pieces(batches):
         known = {entity for text in _hinted(batch.column("text")) if text for _, _, entity in entities(text)}
         yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in known], pa.string()), pa.array([v for _, v in known], pa.string())], ["kind", "value"])
 
@@ -212,7 +243,7 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
     tries = keep(_clashing(known, key))
 
     def mentions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = {(c, *entity) for c, text in zip(batch.column("content").to_pylist(), _hinted(batch.column("text")), strict=True) if text for _, _, entity in entities(text)}
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int64(), pa.string(), pa.string()))], ["content", "kind", "value"])
 
@@ -227,7 +258,7 @@ def with_surrogates(docs: DataFrame, secret: str) -> DataFrame:
         docs = docs.join(keep(of.withColumnRenamed("content", "__of")), F.col("__content") == F.col("__of"), "left").drop("__of")
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts, counts = [], []
             for text, hinted, tried in zip(batch.column("text").to_pylist(), _hinted(batch.column("text")), batch.column("__tries").to_pylist(), strict=True):
                 found = entities(hinted) if hinted else []

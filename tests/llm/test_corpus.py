@@ -114,6 +114,7 @@ def test_surrogates_keep_type_identity_and_difference(documents, odd):
     *((x, "secret", ["Zq8-vB2_xK"]) for x in (
         'key="Zq8-vB2_xK"', "key='Zq8-vB2_xK'", "API_KEY=Zq8-vB2_xK", "api_key: Zq8-vB2_xK", '{"secret":"Zq8-vB2_xK"}', "export TOKEN=Zq8-vB2_xK;", "client_secret = 'Zq8-vB2_xK'")),
     ("password=opensesame", "secret", ["opensesame"]), ("Passwort: 'offen sei'", "secret", ["offen sei"]), ("Authorization: Bearer abcdefgh.ijklmnop", "secret", ["abcdefgh.ijklmnop"]),
+    ("I met John Novak in Paris.", "name", ["John", "Novak"]),
     *((x, "name", ["Anna", "Novak"]) for x in (
         "Dear Anna Novak, hello", "my name is Anna Novak.", "Ich heiße Anna Novak", "Je m'appelle Anna Novak", "Me llamo Anna Novak", "Name: Anna Novak", "Liebe Anna Novak", "to Anna Novak <a@b")),
 ])
@@ -122,6 +123,20 @@ def test_entities_are_found_in_common_forms(text, kind, parts):
     assert [text[start:end] for start, end, _ in found] == parts and {entity[0].partition(":")[0] for *_, entity in found} == {kind}
 
 
+def test_every_form_finds_free_surrogates(documents):
+    # All passwords and addresses are made up for the test.
+    masked = ["password: ********", "Passwort: '----'", 'key="!!!!!!!!"']
+    short = [f'password: "{i:04}"' for i in range(3000)] + [f"mail {x}@b.test" for x in "abcdefghij"]
+    cased = ["password=openSesame", "password=OPENsesame", "mail John.Smith@Mail.test"]
+    texts = masked + short + cased
+    found = [r["text"] for r in with_surrogates(documents([(i, t, None, None) for i, t in enumerate(texts)]), "key").orderBy("doc_id").collect()]
+    assert found[:3] == masked
+    assert len(set(found[3:])) == len(texts) - 3 and not set(found[3:]) & set(texts)
+    assert all(re.fullmatch(r'password: "\d{4,}"', t) for t in found[3:3003])
+    assert [re.sub("[a-z]", "x", re.sub("[A-Z]", "X", t[9:])) for t in found[-3:-1]] == ["xxxxXxxxxx", "XXXXxxxxxx"]
+    assert re.fullmatch(r"mail [A-Z][a-z]{3}\.[A-Z][a-z]{4}@[A-Z][a-z]{3}\.example", found[-1])
+
+
 def test_plain_text_has_no_entities():
     for text in ("On 2024-01-02 at 10:30, 1 234 567 of 12 345 678 came", "3.14159 or 0.123 456", "The key: patience", "Dear Team, Liebe Grüße", "sorted(x, key=itemgetter(1))", "version 1.2.3, pages 100-200"):
         assert entities(text) == []
