@@ -81,7 +81,7 @@ def _signed(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
             content[some, 0] = np.add.reduceat(found, starts).view(np.int64)
             content[some, 1] = np.add.reduceat(mix(found), starts).view(np.int64)
             signature = signatures(found, np.append(starts, len(found)))
-            banded = np.zeros((len(some), BANDS), np.uint64)
+            banded = np.tile(np.arange(BANDS, dtype=np.uint64), (len(some), 1))  # so that keys differ between bands
             for row in range(ROWS):
                 banded = mix(banded * np.uint64(31) + signature[:, row * BANDS : (row + 1) * BANDS])
             bands[some] = banded.view(np.int64)
@@ -152,30 +152,33 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
     first = some.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("a"), F.any_value("bands").alias("bands"), F.any_value("sketch").alias("sketch"))
     classes = keep(first.select("a", "n_shingles", "bands", "sketch"))
 
-    met = classes.select("a", "n_shingles", "sketch", F.posexplode("bands").alias("band", "key"))
-    sizes = met.groupBy("band", "key").agg(F.count("*").alias("n"), F.min_by(F.struct(F.col("a").alias("b"), F.col("sketch").alias("near"), F.col("n_shingles").alias("m")), "a").alias("first"))
-    met = keep(met.join(sizes.where("n > 1"), ["band", "key"]))
+    # Most bands hold one class. So only numbers are shuffled until it is known which ones meet.
+    bands = classes.select(F.explode("bands").alias("key"), "a")
+    crowded = keep(bands.groupBy("key").agg(F.count("*").alias("n"), F.min("a").alias("first")).where("n > 1").select("key", "first"))
+    met = keep(bands.join(crowded, "key"))
     bits = BANDS * ROWS
     agree = (1 + percent / 100) / 2
     #: Four standard deviations of the bits that differ at the similarity asked for.
     most = int(bits * (1 - agree) + 4 * (bits * agree * (1 - agree)) ** 0.5)
     alike = lambda n, m: 100 * F.least(n, m) >= percent * F.greatest(n, m)
 
-    near = met.select("a", "n_shingles", "sketch", "first.*").where("a != b").where(alike(F.col("n_shingles"), F.col("m")))
-    near = near.withColumn("differ", _differing("sketch", "near")).where(F.col("differ") <= most)
+    sketched = classes.select("a", "n_shingles", "sketch")
+    near = met.where("a != first").select("a", F.col("first").alias("b")).distinct().join(sketched, "a").join(sketched.toDF("b", "m", "near"), "b")
+    near = near.where(alike(F.col("n_shingles"), F.col("m"))).withColumn("differ", _differing("sketch", "near")).where(F.col("differ") <= most)
     pairs = keep(near.groupBy("a").agg(F.min_by("b", F.struct("differ", "b")).alias("b")))
     links = keep(_confirmed(pairs, docs, shingle, percent))
     joined = components(links)
 
-    named = met.select("band", "key", "a", "n_shingles").join(joined.withColumnRenamed("id", "a"), "a", "left").withColumn("of", F.coalesce("component_id", "a"))
-    named = keep(named.select("band", "key", "a", "n_shingles", "of"))
-    mixed = named.groupBy("band", "key").agg(F.min("of").alias("least"), F.max("of").alias("most"), F.mode("of", True).alias("main"), F.sum("n_shingles").alias("load"))
-    mixed = mixed.where("least != most").select("band", "key", "main", F.ceil(F.col("load") / BLOCK).cast("int").alias("blocks"))
-    member = named.join(mixed, ["band", "key"]).withColumn("own", F.pmod(F.xxhash64("a"), "blocks").cast("int"))
+    named = met.select("key", "a").join(joined.withColumnRenamed("id", "a"), "a", "left").withColumn("of", F.coalesce("component_id", "a"))
+    named = keep(named.select("key", "a", "of").join(classes.select("a", "n_shingles"), "a"))
+    mixed = named.groupBy("key").agg(F.min("of").alias("least"), F.max("of").alias("most"), F.mode("of", True).alias("main"), F.sum("n_shingles").alias("load"), *(F.bit_xor(F.xxhash64("a", F.lit(i))).alias(f"members{i}") for i in (1, 2)))
+    # Bands with the same members, as copies have many, are compared once.
+    mixed = mixed.where("least != most").dropDuplicates(["load", "members1", "members2"]).select("key", "main", F.ceil(F.col("load") / BLOCK).cast("int").alias("blocks"))
+    member = named.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("a"), "blocks").cast("int"))
     member = member.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    member = keep(member.select("band", "key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "a", "of", "main"))
+    member = keep(member.select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "a", "of", "main"))
     sets = _sets_of(member.select(F.col("a").alias("id")), docs, shingle).withColumnRenamed("id", "a")
-    rest = member.join(sets, "a").groupBy("band", "key", "i", "j").applyInArrow(lambda x: _across(x, percent), "a long, b long")
+    rest = member.join(sets, "a").groupBy("key", "i", "j").applyInArrow(lambda x: _across(x, percent), "a long, b long")
     links = links.union(keep(rest))
 
     copies = some.join(first.select("content", "n_shingles", F.col("a").alias("b")), ["content", "n_shingles"]).select(F.col("doc_id").alias("a"), "b")

@@ -119,7 +119,7 @@ def within(words: Words, size: int) -> np.ndarray:
     return start[words.text[start] == words.text[start + size - 1]]
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+def pieces(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int = 1 << 19) -> Iterator[pa.RecordBatch]:
     """The batches, cut between rows so that each holds about `limit` bytes of text: numpy needs a multiple of that."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
