@@ -18,12 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .samples import LONGEST
 from .words import LOWER, pieces, text_bytes
 
 ORDER = 3
 #: Contexts of full length that occur less often are left to shorter ones.
 SELDOM = 4
+#: Characters of a text that count as one in the sample.
+LONGEST = 10_000
 
 
 @dataclass
@@ -70,15 +71,18 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learned(docs: DataFrame, each: int = 400, seed: int = 10) -> Model | None:
     """A model of the languages in `lang`, from the text of about `each` documents of each; None without any.
 
-    A seeded hash of the text draws them, and copies count once. A language with fewer has all of them. Null
-    texts and languages and texts longer than LONGEST characters teach nothing.
+    A seeded hash of the text draws them, and copies count once. A language with fewer has all of them. Longer
+    texts count as several of LONGEST characters. Null texts and languages teach nothing.
     """
-    known = docs.where("lang is not null and text != ''").where(F.length("text") <= LONGEST)
+    part = lambda i: F.substring("text", i * LONGEST + 1, F.lit(LONGEST))
+    parts = F.when(F.length("text") <= LONGEST, F.array("text")).otherwise(F.transform(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / LONGEST).cast("int")), part))
+    known = docs.where("lang is not null and text != ''").select("lang", F.explode(parts).alias("text"))
     known = known.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("drawn"))
     texts = known.groupBy("lang").agg(F.approx_count_distinct("drawn").alias("n"))
     share = F.pmod("drawn", F.lit(1 << 31)) / (1 << 31)
     sample = known.join(F.broadcast(texts), "lang").where(share * F.col("n") <= each).dropDuplicates(["lang", "drawn"])
-    runs = sample.select("lang", "text").mapInArrow(_counted, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
+    # The sample is small, whatever the number of partitions, and counts of few parts are few.
+    runs = sample.select("lang", "text").coalesce(4).mapInArrow(_counted, "lang string, run long, n long").groupBy("lang", "run").agg(F.sum("n").alias("n")).toPandas()
     return _model(runs["lang"].to_numpy(), runs["run"].to_numpy(), runs["n"].to_numpy()) if len(runs) else None
 
 
