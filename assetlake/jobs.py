@@ -2,15 +2,32 @@
 
 ``root`` is a folder holding one Parquet feed per name (see
 ``assetlake.sources.schemas``).  Each job returns a lazy DataFrame; nothing
-is collected to the driver.
+is collected to the driver.  Jobs whose result is kept write it to a new
+folder below the session's shared one, unless given a ``store``, and return
+the stored table.  Jobs that need a run day take the newest day of the bars.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from assetlake.plans import charts, identity, leaderboards, market, trader
+from assetlake.plans import charts, forecasting, identity, leaderboards, market, periods, returns, trader
+from assetlake.plans.refresh import Store
+from assetlake.operators.checks import run_checks
+from assetlake.session import fresh_folder
 from assetlake.sources.feeds import Feeds
+from assetlake.sources.tables import read_table, write_snapshot
+
+
+def _kept(spark: SparkSession, df: DataFrame, name: str, store: Store | None = None,
+          cluster_by: tuple[str, ...] = ("token_id",)) -> DataFrame:
+    """The rows, stored as the table ``name`` and read from there."""
+    path = (store or Store(fresh_folder(spark, name))).table(name)
+    write_snapshot(df, path, cluster_by)
+    return read_table(spark, path)
 
 
 def chart_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -106,3 +123,50 @@ def feed_load_report(spark: SparkSession, root: str) -> DataFrame:
     from assetlake.plans.quality import feed_load_report as report
 
     return report(spark, root)
+
+
+def signal_trend_periods(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Periods of unchanged trading trend per asset, stored, with a completeness check of the open ones."""
+    f, store = Feeds(spark, root), store or Store(fresh_folder(spark, "signal-trend-periods"))
+    found = _kept(spark, periods.signal_trend_periods(f["signals_daily"], f["ohlcv_daily"]), "signal_trend_periods",
+                  store, ("token_id", "valid_from"))
+    _kept(spark, run_checks(periods.TREND_PERIOD_CHECKS, {"signal_trend_periods": found}),
+          "signal_trend_periods_checks", store, ("check",))
+    return found
+
+
+def return_correlations(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """For each asset, the ten whose daily returns moved most with it and the ten that moved least with it."""
+    found = returns.return_correlations(Feeds(spark, root)["ohlcv_daily"])
+    return _kept(spark, found, "return_correlations", store, ("token_id", "other_token_id"))
+
+
+def risk_statistics(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Risk and return statistics of each asset's daily closes."""
+    return _kept(spark, returns.risk_statistics(Feeds(spark, root)["ohlcv_daily"]), "risk_statistics", store)
+
+
+def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Error, bias and band coverage of past price forecasts per asset."""
+    f = Feeds(spark, root)
+    return forecasting.forecast_accuracy(f["forecasts"], f["ohlcv_daily"])
+
+
+GRADE_FEEDS = {"trader_grades": "trader_grade", "ta_grades": "ta_grade", "quant_grades": "quant_grade",
+               "investor_grades": "investor_grade", "fundamental_grades": "fundamental_grade",
+               "technology_grades": "technology_grade", "valuation_grades": "valuation_grade"}
+
+
+def grade_predictive_power(spark: SparkSession, root: str) -> DataFrame:
+    """How well each grade ranks assets by their returns of the following day, week and month."""
+    f = Feeds(spark, root)
+    grades = [f[feed].select("token_id", "date", F.lit(grade).alias("grade"), F.col(grade).alias("value"))
+              for feed, grade in GRADE_FEEDS.items()]
+    return returns.grade_predictive_power(reduce(DataFrame.unionByName, grades), f["ohlcv_daily"])
+
+
+def category_market_history(spark: SparkSession, root: str, store: Store | None = None) -> DataFrame:
+    """Value, volume, share, median valuation and return of each category of assets by day."""
+    f = Feeds(spark, root)
+    found = market.category_market_history(f["price_daily"], f["token_categories"], f["categories"])
+    return _kept(spark, found, "category_market_history", store, ("category_id", "date"))

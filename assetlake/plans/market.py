@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlake.functions.numeric import (impute_fdv, pct_change, to_fixed, to_whole, zero_to_null)
@@ -91,3 +91,30 @@ def price_change_percentage(identity: DataFrame, quant_grades: DataFrame, live_p
     front = live_price_front(live_price).select("token_id", *PRICE_CHANGE_HORIZONS.values())
     rows = identity.select("token_id").join(quant, "token_id", "left").join(front, "token_id", "left")
     return rows.select("token_id", price_change_struct().alias("price_change_percentage"))
+
+
+def category_market_history(price_daily: DataFrame, token_categories: DataFrame, categories: DataFrame) -> DataFrame:
+    """Market by category and day: assets, value, share of the whole market, volume, median valuation and return.
+
+    An asset counts fully in each of its categories.  Its figures on a date are the greatest of its rows that day;
+    those not above 0 are missing.  The return weighs its members by their market cap the day before.
+    """
+    members = token_categories.select("token_id", "category_id") \
+        .join(categories.select(F.col("id").alias("category_id")), "category_id", "left_semi").distinct()
+    figure = lambda c: F.max(F.when(F.col(c) > 0, F.col(c)))
+    days = price_daily.groupBy("token_id", "date").agg(
+        figure("price").alias("price"), figure("market_cap").alias("market_cap"), figure("volume").alias("volume"),
+        figure("fully_diluted_valuation").alias("fdv"))
+    order = Window.partitionBy("token_id").orderBy("date")
+    before = F.lag(F.struct("date", "price", "market_cap")).over(order)
+    moved = days.withColumn("_before", F.when(before["date"] == F.date_sub("date", 1), before))
+    moved = moved.withColumn("_return", F.col("price") / F.col("_before.price") - 1)
+    weight = F.when(F.col("_return").isNotNull(), F.col("_before.market_cap"))
+    whole = days.groupBy("date").agg(F.sum("market_cap").alias("_whole"))
+    grouped = moved.withColumn("_weight", weight).join(members, "token_id").groupBy("category_id", "date").agg(
+        F.count("market_cap").alias("assets"), F.sum("market_cap").alias("market_cap"), F.sum("volume").alias("volume"),
+        F.median("fdv").alias("fdv_median"),
+        (F.sum(F.col("_return") * F.col("_weight")) / F.sum("_weight")).alias("return_24h"))
+    return grouped.where(F.col("assets") > 0).join(whole, "date").select(
+        "category_id", "date", "assets", "market_cap", (F.col("market_cap") / F.col("_whole")).alias("market_share"),
+        "volume", "fdv_median", "return_24h")

@@ -40,9 +40,9 @@ CONFIGURED_CHECKS = (
 CHART_CHECKS = tuple(c for c in CONFIGURED_CHECKS if c.dataset in ("chart_daily", "chart_hourly"))
 
 
-def quality_report(tables: dict[str, DataFrame], checks=CONFIGURED_CHECKS) -> DataFrame:
-    """One row per configured check: dataset, check, tag, severity, failures, status."""
-    return run_checks(checks, tables)
+def quality_report(tables: dict[str, DataFrame], checks=CONFIGURED_CHECKS, tags=None) -> DataFrame:
+    """One row per configured check, or per check with one of ``tags``, with its failures and status."""
+    return run_checks(checks, tables, tags)
 
 
 def chart_quality_report(chart_daily: DataFrame, chart_hourly: DataFrame) -> DataFrame:
@@ -52,13 +52,9 @@ def chart_quality_report(chart_daily: DataFrame, chart_hourly: DataFrame) -> Dat
 
 def token_identity_checks(identity: DataFrame) -> DataFrame:
     """Uniqueness and completeness of the asset key and slug among active assets."""
-    results = []
-    for column in ("token_id", "cg_id"):
-        for check in ("unique", "not_null"):
-            failures = Check("token_identity", check, (column,)).failures(identity)
-            results.append(failures.select(F.lit(column).alias("column"), F.lit(check).alias("check"),
-                                           F.col("failures").cast("bigint").alias("failures")))
-    return reduce(DataFrame.unionByName, results)
+    checks = [Check("token_identity", check, (column,), tag=column)
+              for column in ("token_id", "cg_id") for check in ("unique", "not_null")]
+    return run_checks(checks, {"token_identity": identity}).select(F.col("tag").alias("column"), "check", "failures")
 
 
 LOAD_REPORT_FEEDS = ("tokens", "app_config", "live_price", *DAILY_FEEDS, *HOURLY_FEEDS)

@@ -7,6 +7,8 @@ shuffle partition counts are decided from measured sizes at run time.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +40,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Stored tables, quarantine tables and stream checkpoints that a job makes
     for itself go below this folder, which on a cluster is shared storage
-    visible to every executor.
+    visible to every executor.  Without the setting, a session that runs on
+    this machine alone gets a new temporary folder; any other one fails.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master or ""):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that store tables need a shared folder")
+        root = tempfile.mkdtemp(prefix="assetlake-")
+        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 

@@ -152,6 +152,23 @@ FEED_SCHEMAS: dict[str, T.StructType] = {
         + ", ".join(f"{c} string" for c in DEFI_PASS_THROUGH)),
 }
 
+# Feeds made by the analytics department, which may lie in a folder of their own.
+ANALYTICS_FEEDS = (
+    "trader_grades", "trader_grades_hourly", "chart_grades_hourly", "signals_daily", "signals_hourly", "ta_grades",
+    "quant_grades", "investor_grades", "technology_grades", "fundamental_grades", *FUNDAMENTAL_SCORE_FEEDS,
+    "valuation_grades", "forecasts", "forecast_returns", "scenario_predictions", "resistance_support", "risk_reward",
+    "scenario_analysis", "correlations", "app_config")
+
+# Feeds that may come packed: one table with a struct column per feed, of which each row fills one.
+PACKED_FEEDS = {
+    "daily_feeds": (
+        "quant_grades", "ta_grades", "investor_grades", "fundamental_grades", "technology_grades", "valuation_grades",
+        *FUNDAMENTAL_SCORE_FEEDS, "forecast_returns", "token_tvl", "chain_tvl", "resistance_support",
+        "scenario_predictions", "github_stats", "reddit_stats", "telegram_stats", "twitter_stats", "website_stats"),
+    "latest_feeds": ("risk_reward", "fundraising_stats", "defi_stats", "scenario_analysis", "correlations",
+                     "token_exchanges", "token_categories"),
+}
+
 # Key and time columns of each feed, used by load reports and upserts.
 DAILY_FEEDS = ("ohlcv_daily", "price_daily", "trader_grades", "signals_daily", "forecasts")
 HOURLY_FEEDS = ("ohlcv_hourly", "price_hourly", "chart_grades_hourly", "signals_hourly")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from assetlake.functions import (clean_platforms, first_url, impute_fdv, pct_change, return_since, to_fixed,
                                  to_whole)
 from assetlake.operators import Lag, align, align_on_spine, forward_band, latest_with_lags, split_by_key, with_lags
-from assetlake.operators.checks import Check
+from assetlake.operators.checks import Check, run_checks
 from assetlake.plans import identity, trader
 from assetlake.sources.tables import read_table, table_mark, upsert
 
@@ -165,10 +165,12 @@ def test_split_by_key(spark):
 def test_checks_count_failures(spark):
     df = spark.createDataFrame([(None, None), (1, D(2025, 1, 1)), (1, D(2025, 1, 1)), (1, D(2025, 1, 1))],
                                "token_id bigint, date date")
-    nulls = Check("x", "not_null_in_columns", ("date", "token_id")).result(df).first()
-    repeats = Check("x", "unique_combination_of_columns", ("date", "token_id")).result(df).first()
-    assert (nulls["failures"], nulls["status"]) == (1, "warn")
-    assert (repeats["failures"], repeats["status"]) == (1, "warn")
+    checks = [Check("x", "not_null_in_columns", ("date", "token_id")), Check("x", "unique_combination_of_columns", ("date", "token_id")),
+              Check("x", "unique", ("token_id",), "key"), Check("x", "not_null", ("token_id",), row_condition="date > '2025-01-01'"),
+              Check("x", "not_null", ("token_id",), valid_to="date")]
+    assert rows(run_checks(checks, {"x": df}), "failures", "status") == [(1, "warn"), (1, "warn"), (1, "warn"), (0, "pass"), (1, "warn")]
+    assert rows(run_checks(checks, {"x": df}, tags=["key"]), "check") == [("unique",)]
+    assert rows(run_checks(checks, {"x": df.limit(0)}), "failures") == [(0,)] * 5
 
 
 def test_upsert_mark_semantics(spark, tmp_path):
