@@ -63,23 +63,28 @@ def forward_band(anchors: DataFrame, targets: DataFrame, key: str, time_col: str
     return left.join(expanded, [key, anchor_col], "inner")
 
 
-def align_on_spine(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """The rows of ``align(frames, keys)``, computed as left joins to a spine of keys.
-
-    For a key with no NULL part, a chain of full outer joins yields the
-    product of every frame's rows at that key, NULL-padded for frames
-    without one; left-joining each frame to the distinct keys of all frames
-    yields exactly that, and keeps one hash partitioning on ``keys`` through
-    every join, where a full-join chain loses it at each step.  Rows with a
-    NULL key part match nothing in a full outer join, so each appears once
-    on its own, as here.
+def align_grouped(frames: Sequence[DataFrame], keys: Sequence[str], every_row: bool = False) -> DataFrame:
+    """The frames side by side on ``keys``, with one shuffle for all of them; each frame is read once.
+
+    The rows of all frames, each as one struct column, are grouped by key.  By default a key has one row: of
+    several rows of a frame it takes the one whose values come first as JSON text, and so repeated and restated
+    rows don't multiply.  With ``every_row`` a key has every combination of the frames' rows, as in ``align``, and
+    rows with a NULL key part, which match nothing, stand alone.
     """
     keys = list(keys)
-    complete = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
-    spine = reduce(DataFrame.unionByName, [f.select(*keys).where(complete) for f in frames]).distinct()
-    joined = enrich(spine, [f.where(complete) for f in frames], keys)
-    columns = joined.columns
-    lone = [f.where(~complete) for f in frames]
-    padded = [part.select(*[F.col(c) if c in part.columns else F.lit(None).cast(joined.schema[c].dataType).alias(c)
-                            for c in columns]) for part in lone]
-    return reduce(DataFrame.unionByName, padded, joined)
+    rest = [F.struct(*[c for c in frame.columns if c not in keys]) for frame in frames]
+    types = [frame.select(row.alias("row")).schema["row"].dataType for frame, row in zip(frames, rest)]
+    lone = F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), F.monotonically_increasing_id())
+    tagged = []
+    for i, frame in enumerate(frames):
+        columns = [(rest[i] if i == j else F.lit(None).cast(kind)).alias(f"_{j}") for j, kind in enumerate(types)]
+        own = [lone.alias("_lone"), F.when(lone.isNotNull(), F.lit(i)).alias("_frame")] if every_row else []
+        tagged.append(frame.select(*keys, *columns, *own))
+    names = [f"_{i}" for i in range(len(frames))]
+    together = reduce(DataFrame.unionByName, tagged)
+    if every_row:
+        grouped = together.groupBy(*keys, "_lone", "_frame").agg(*[F.collect_list(n).alias(n) for n in names])
+        grouped = reduce(lambda df, n: df.withColumn(n, F.explode_outer(n)), names, grouped)
+    else:
+        grouped = together.groupBy(*keys).agg(*[F.min_by(n, F.to_json(n)).alias(n) for n in names])
+    return grouped.select(*keys, *[f"{n}.*" for n in names])

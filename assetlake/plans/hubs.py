@@ -4,10 +4,10 @@ and its market-cap leaderboards.
 Every current-hub feature is one row per asset (or a few, where a feed
 repeats a key), so the hubs are left-join chains onto the active-asset
 profile: each feature is reduced per asset before it is joined, and
-adaptive execution broadcasts the small sides.  Histories align their
-daily features on a spine of (token_id, date) keys, keeping one hash
-partitioning through the joins, and attach the per-asset identity and lists
-after the alignment.
+adaptive execution broadcasts the small sides.  Histories align all their
+daily features in one grouping by asset and date, with one row for each, and
+attach the per-asset identity and lists after that.  Leaderboards rank the
+assets first and build documents for the winners alone.
 
 ``feeds`` is any mapping from feed name to DataFrame, such as
 ``assetlake.sources.feeds.Feeds``.
@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlake.operators.joins import align_on_spine, merge_preferring, one_per_key
+from assetlake.operators.joins import align_grouped, merge_preferring, one_per_key
 from assetlake.operators.snapshot import table_max
 from assetlake.plans import identity as ident
 from assetlake.plans import investor as inv
@@ -183,18 +183,43 @@ def analytics_hub_current(trader_hub: DataFrame, investor_hub: DataFrame, feeds,
 
 
 def info_hub_current(analytics_hub: DataFrame, live_price: DataFrame) -> DataFrame:
-    """The combined hub joined to cleaned live figures and the price change object."""
-    front = mkt.live_price_front(live_price)
+    """The combined hub joined to cleaned live figures and the price change object, one row per asset."""
+    front = one_per_key(mkt.live_price_front(live_price))
     live = front.select("token_id", *mkt.live_market_columns(front), *mkt.PRICE_CHANGE_HORIZONS.values())
     joined = analytics_hub.join(live, "token_id", "left")
     return joined.withColumn("price_change_percentage", mkt.price_change_struct("all_time_return")) \
         .select(*INFO_HUB_COLUMNS)
 
 
-def info_hub_top(info_hub: DataFrame, k: int) -> DataFrame:
-    """The k largest non-stablecoin assets of the info hub by market cap."""
-    kept = info_hub.where(F.col("is_stablecoin").cast("int") != 1)
-    return kept.orderBy(F.col("market_cap").desc_nulls_last(), F.col("token_id").asc_nulls_last()).limit(k)
+def _by_market_cap():
+    return F.col("market_cap").desc_nulls_last(), F.col("token_id").asc_nulls_last()
+
+
+def largest_assets(assets: DataFrame, live_price: DataFrame, k: int) -> list[int]:
+    """Ids of the k largest non-stablecoins of ``assets`` (token_id, is_stablecoin) by live market cap."""
+    front = one_per_key(mkt.live_price_front(live_price).select("token_id", "market_cap"))
+    caps = front.select("token_id", mkt.zero_to_null("market_cap").alias("market_cap"))
+    kept = assets.where(F.col("is_stablecoin").cast("int") != 1).select("token_id").distinct()
+    return [row[0] for row in kept.join(caps, "token_id", "left").orderBy(*_by_market_cap()).limit(k).collect()]
+
+
+def info_hub_top(analytics_hub: DataFrame, live_price: DataFrame, winners: list[int]) -> DataFrame:
+    """The info hub's rows of ``winners``, largest market cap first."""
+    chosen = lambda df: df.where(F.col("token_id").isin(winners))
+    return info_hub_current(chosen(analytics_hub), chosen(live_price)).orderBy(*_by_market_cap())
+
+
+def build_info_hub_top(feeds, as_of, k: int) -> DataFrame:
+    """The k largest non-stablecoins of the info hub, from the feeds.
+
+    Only the winners' documents are built: their ids, k at most, are a filter on both hubs, which Spark moves
+    below the features' windows and groupings to the scans.
+    """
+    identity = ident.token_identity(feeds["tokens"], feeds["app_config"])
+    winners = largest_assets(identity, feeds["live_price"], k)
+    trader, investor = (hub(feeds, as_of).where(F.col("token_id").isin(winners))
+                        for hub in (trader_hub_current, investor_hub_current))
+    return info_hub_top(analytics_hub_current(trader, investor, feeds, as_of), feeds["live_price"], winners)
 
 
 def _identity_with_lists(feeds) -> DataFrame:
@@ -211,7 +236,7 @@ def trader_hub_history(feeds, trader_hub: DataFrame, as_of) -> DataFrame:
              trd.quant_metrics(feeds["quant_grades"], as_of=as_of),
              trd.signal_history(feeds["signals_daily"], as_of),
              trd.forecast_history(feeds["forecasts"], feeds["forecast_returns"], as_of)]
-    aligned = align_on_spine(daily, ["token_id", "date"]).where(trd.in_history("date", as_of))
+    aligned = align_grouped(daily, ["token_id", "date"])
     history = _identity_with_lists(feeds).join(aligned, "token_id", "inner").select(*TRADER_HISTORY_COLUMNS)
     return history.unionByName(trader_hub.select(*TRADER_HISTORY_COLUMNS))
 
@@ -234,10 +259,9 @@ def investor_hub_history(feeds, investor_hub: DataFrame, as_of, full_history: bo
         technology = technology.where(F.col("date") == table_max(feeds["technology_grades"], "date"))
         valuation = valuation.where(F.col("date") == table_max(feeds["valuation_grades"], "date"))
     daily = [investor_grade,
-             inv.fundamental_metrics(feeds["fundamental_grades"], scores, as_of=as_of,
-                                     latest_grade_only=not full_history),
+             *inv.fundamental_history_parts(feeds["fundamental_grades"], scores, as_of, not full_history),
              technology, valuation]
-    aligned = align_on_spine(daily, ["token_id", "date"]).where(trd.in_history("date", as_of))
+    aligned = align_grouped(daily, ["token_id", "date"])
     history = _identity_with_lists(feeds).join(aligned, "token_id", "inner").select(*INVESTOR_HISTORY_COLUMNS)
     return history.unionByName(investor_hub.select(*INVESTOR_HISTORY_COLUMNS))
 

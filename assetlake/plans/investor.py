@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assetlake.functions.numeric import pct_change, to_whole
 from assetlake.functions.text import json_string_array
-from assetlake.operators.joins import align, align_on_spine, one_per_key
+from assetlake.operators.joins import align, align_grouped, one_per_key
 from assetlake.operators.snapshot import Lag, latest_with_lags, table_latest, table_max, with_lags
 from assetlake.plans.trader import grade_change, in_history
 from assetlake.sources.schemas import DEFI_GROUPS, DEFI_PASS_THROUGH, FUNDAMENTAL_SCORE_FEEDS
@@ -60,14 +60,28 @@ def valuation_metrics(valuation_grades: DataFrame, as_of=None) -> DataFrame:
                         as_of=as_of, extra=extra)
 
 
-def fundamental_metrics(fundamental_grades: DataFrame, score_feeds: dict[str, DataFrame],
-                        as_of=None, latest_grade_only: bool = False) -> DataFrame:
+def fundamental_history_parts(fundamental_grades: DataFrame, score_feeds: dict[str, DataFrame], as_of,
+                              latest_grade_only: bool = False) -> list[DataFrame]:
+    """Past fundamental grades with their 7-row change, and each component score, to be aligned on asset and date.
+
+    ``latest_grade_only`` keeps the grade only on its feed's latest date (its lag still counts every row).
+    """
+    lag = Lag("fundamental_grade", 7, alias="_previous")
+    grade = with_lags(fundamental_grades, ["token_id"], ["date", "fundamental_grade"], [lag]).select(
+        "token_id", "date", "fundamental_grade",
+        pct_change("fundamental_grade", "_previous").alias("fundamental_grade_7d_pct_change"))
+    if latest_grade_only:
+        grade = grade.where(F.col("date") == table_max(fundamental_grades, "date"))
+    parts = [score_feeds[feed].select("token_id", "date", column) for feed, column in FUNDAMENTAL_SCORE_FEEDS.items()]
+    return [part.where(in_history("date", as_of)) for part in (grade, *parts)]
+
+
+def fundamental_metrics(fundamental_grades: DataFrame, score_feeds: dict[str, DataFrame], as_of=None) -> DataFrame:
     """Fundamental grade with its 7-row change, aligned with the six component scores.
 
     Current form: each feed is cut to its own latest date and the feeds are
-    aligned on the asset.  History form: the feeds are aligned on asset and
-    date and cut to the history range; ``latest_grade_only`` keeps the grade
-    only on its feed's latest date (its lag still counts every row).
+    aligned on the asset.  History form: every combination of the feeds' rows
+    of an asset and past date.
     """
     lag = Lag("fundamental_grade", 7, alias="_previous")
     order = ["date", "fundamental_grade"]
@@ -80,12 +94,7 @@ def fundamental_metrics(fundamental_grades: DataFrame, score_feeds: dict[str, Da
                  for feed, column in FUNDAMENTAL_SCORE_FEEDS.items()]
         aligned = align([grade, *parts], ["token_id"])
         return aligned.select("token_id", *scores, "fundamental_grade", "fundamental_grade_7d_pct_change")
-    grade = with_lags(fundamental_grades, ["token_id"], order, [lag]) \
-        .select("token_id", "date", "fundamental_grade", change)
-    if latest_grade_only:
-        grade = grade.where(F.col("date") == table_max(fundamental_grades, "date"))
-    parts = [score_feeds[feed].select("token_id", "date", column) for feed, column in FUNDAMENTAL_SCORE_FEEDS.items()]
-    aligned = align_on_spine([grade, *parts], ["token_id", "date"]).where(in_history("date", as_of))
+    aligned = align_grouped(fundamental_history_parts(fundamental_grades, score_feeds, as_of), ["token_id", "date"], every_row=True)
     return aligned.select("token_id", "date", *scores, "fundamental_grade", "fundamental_grade_7d_pct_change")
 
 

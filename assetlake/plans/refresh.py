@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assetlake.operators.checks import run_checks
 from assetlake.plans import charts, hubs
 from assetlake.plans.quality import CONFIGURED_CHECKS, feed_load_report
-from assetlake.sources.tables import read_table, table_mark, upsert, write_snapshot
+from assetlake.sources.tables import read_table, recover, replace, table_mark, upsert, write_snapshot
 
 
 @dataclass(frozen=True)
@@ -74,28 +74,37 @@ def refresh_hub_histories(spark: SparkSession, feeds, store: Store, as_of,
     return results
 
 
-def scheduled_refresh(spark: SparkSession, feeds, store: Store, as_of) -> DataFrame:
+STORED_DATASETS = ("trader_hub_current", "investor_hub_current", "analytics_hub_current", "trader_hub_history",
+                   "investor_hub_history", "analytics_hub_history", "chart_daily", "chart_hourly")
+
+
+def _store_current(spark: SparkSession, df: DataFrame, store: Store, name: str) -> DataFrame:
+    """Replace a current dataset by ``df``, so that a stop on the way is made good by the next run."""
+    recover(spark, store.table(name), ("token_id",))
+    replace(spark, df, store.table(name), ("token_id",))
+    return read_table(spark, store.table(name))
+
+
+def scheduled_refresh(spark: SparkSession, feeds, store: Store, as_of, tags=None) -> DataFrame:
     """The daily run: store every published dataset in dependency order, refresh charts and
     histories, then report data quality over the stored results.
 
     Current hubs are written and read back before the datasets built on
-    them, so each is computed once.  The live datasets are published as views
-    over the stored ones.  Returns the quality report.
+    them, so each is computed once.  The live datasets are stored too, as of
+    this run; ``published_views`` gives any later session all twelve, with
+    the live ones as fresh as the read.  Returns the quality report, of the
+    checks with one of ``tags`` if any are given.
     """
-    write_snapshot(hubs.trader_hub_current(feeds, as_of), store.table("trader_hub_current"))
-    write_snapshot(hubs.investor_hub_current(feeds, as_of), store.table("investor_hub_current"))
-    trader_hub = read_table(spark, store.table("trader_hub_current"))
-    investor_hub = read_table(spark, store.table("investor_hub_current"))
-    write_snapshot(hubs.analytics_hub_current(trader_hub, investor_hub, feeds, as_of),
-                   store.table("analytics_hub_current"))
+    trader_hub = _store_current(spark, hubs.trader_hub_current(feeds, as_of), store, "trader_hub_current")
+    investor_hub = _store_current(spark, hubs.investor_hub_current(feeds, as_of), store, "investor_hub_current")
+    _store_current(spark, hubs.analytics_hub_current(trader_hub, investor_hub, feeds, as_of), store, "analytics_hub_current")
     refresh_hub_histories(spark, feeds, store, as_of, trader_hub, investor_hub)
     refresh_chart_daily(spark, feeds, store)
     refresh_chart_hourly(spark, feeds, store)
-    published_views(spark, feeds, store, as_of)
-    tables = {name: read_table(spark, store.table(name)) for name in
-              ("trader_hub_current", "investor_hub_current", "analytics_hub_current", "trader_hub_history",
-               "investor_hub_history", "analytics_hub_history", "chart_daily", "chart_hourly")}
-    report = run_checks(CONFIGURED_CHECKS, tables)
+    for name, df in live_datasets(spark, feeds, store, as_of).items():
+        _store_current(spark, df, store, name)
+    tables = {name: read_table(spark, store.table(name)) for name in STORED_DATASETS}
+    report = run_checks(CONFIGURED_CHECKS, tables, tags)
     write_snapshot(report, store.table("quality_report"), cluster_by=("dataset", "check"))
     return read_table(spark, store.table("quality_report"))
 
@@ -107,21 +116,27 @@ def store_feed_load_report(spark: SparkSession, root: str, store: Store) -> Data
     return read_table(spark, target)
 
 
-def published_views(spark: SparkSession, feeds, store: Store, as_of) -> dict[str, DataFrame]:
+def live_datasets(spark: SparkSession, feeds, store: Store, as_of) -> dict[str, DataFrame]:
     """Read-time datasets over the stored hubs and charts and the live feed.
 
     They are built per call, so prices are as fresh as the read while grades
     are as fresh as the last refresh.
     """
     analytics = read_table(spark, store.table("analytics_hub_current"))
-    info = hubs.info_hub_current(analytics, feeds["live_price"])
-    chart = read_table(spark, store.table("chart_daily"))
-    views = {
-        "info_hub_current": info,
-        "info_hub_top_10": hubs.info_hub_top(info, 10),
-        "info_hub_top_100": hubs.info_hub_top(info, 100),
-        "chart_live": charts.chart_live(chart, feeds["ohlcv_daily"], feeds["live_price"], as_of),
+    winners = hubs.largest_assets(analytics, feeds["live_price"], 100)
+    return {
+        "info_hub_current": hubs.info_hub_current(analytics, feeds["live_price"]),
+        "info_hub_top_10": hubs.info_hub_top(analytics, feeds["live_price"], winners[:10]),
+        "info_hub_top_100": hubs.info_hub_top(analytics, feeds["live_price"], winners),
+        "chart_live": charts.chart_live(read_table(spark, store.table("chart_daily")), feeds["ohlcv_daily"],
+                                        feeds["live_price"], as_of),
     }
+
+
+def published_views(spark: SparkSession, feeds, store: Store, as_of) -> dict[str, DataFrame]:
+    """All twelve published datasets of a store as views of this session, the live ones built at read time."""
+    views = {name: read_table(spark, store.table(name)) for name in STORED_DATASETS}
+    views |= live_datasets(spark, feeds, store, as_of)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return views
@@ -172,8 +187,8 @@ def development_build(feeds, as_of) -> DataFrame:
         "investor_hub_history": investor_history,
         "analytics_hub_history": hubs.analytics_hub_history(trader_history, investor_history),
         "info_hub_current": info,
-        "info_hub_top_10": hubs.info_hub_top(info, 10),
-        "info_hub_top_100": hubs.info_hub_top(info, 100),
+        "info_hub_top_10": hubs.build_info_hub_top(capped, as_of, 10),
+        "info_hub_top_100": hubs.build_info_hub_top(capped, as_of, 100),
         "chart_daily": daily,
         "chart_hourly": charts.chart_hourly(capped["ohlcv_hourly"], capped["price_hourly"],
                                             capped["chart_grades_hourly"], capped["signals_hourly"],

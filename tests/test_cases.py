@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assetlake.functions import (clean_platforms, first_url, impute_fdv, pct_change, return_since, to_fixed,
                                  to_whole)
-from assetlake.operators import Lag, align, align_on_spine, forward_band, latest_with_lags, split_by_key, with_lags
+from assetlake.operators import Lag, align, align_grouped, forward_band, latest_with_lags, split_by_key, with_lags
 from assetlake.operators.checks import Check, run_checks
 from assetlake.plans import identity, trader
 from assetlake.sources.tables import read_table, table_mark, upsert
@@ -140,7 +140,7 @@ def test_forward_band_matches_brute_force(spark):
     assert sorted(rows(fast, "token_id", "anchor_date", "date", "v"), key=repr) == sorted(expected, key=repr)
 
 
-def test_spine_alignment_matches_full_join_chain(spark):
+def test_grouped_alignment_matches_full_join_chain(spark):
     a = spark.createDataFrame([(1, D(2025, 1, 1), 1.0), (1, D(2025, 1, 1), 2.0), (None, D(2025, 1, 1), 3.0),
                                (2, D(2025, 1, 2), 4.0)], "token_id bigint, date date, a double")
     b = spark.createDataFrame([(1, D(2025, 1, 1), 5.0), (3, D(2025, 1, 3), 6.0), (3, None, 7.0)],
@@ -148,8 +148,10 @@ def test_spine_alignment_matches_full_join_chain(spark):
     c = spark.createDataFrame([(2, D(2025, 1, 2), 8.0), (2, D(2025, 1, 2), 9.0)], "token_id bigint, date date, c double")
     keys = ["token_id", "date"]
     plain = align([a, b, c], keys).select("token_id", "date", "a", "b", "c")
-    spine = align_on_spine([a, b, c], keys).select("token_id", "date", "a", "b", "c")
-    assert sorted(map(normalize, plain.collect()), key=repr) == sorted(map(normalize, spine.collect()), key=repr)
+    grouped = align_grouped([a, b, c], keys, every_row=True).select("token_id", "date", "a", "b", "c")
+    assert sorted(map(normalize, plain.collect()), key=repr) == sorted(map(normalize, grouped.collect()), key=repr)
+    once = align_grouped([a, b, c], keys).where("token_id is not null and date is not null")
+    assert sorted(rows(once, "token_id", "a", "b", "c")) == [(1, 1.0, 5.0, None), (2, 4.0, None, 8.0), (3, None, 6.0, None)]
 
 
 def test_split_by_key(spark):
