@@ -236,7 +236,7 @@ def trader_hub_history(feeds, trader_hub: DataFrame, as_of) -> DataFrame:
              trd.quant_metrics(feeds["quant_grades"], as_of=as_of),
              trd.signal_history(feeds["signals_daily"], as_of),
              trd.forecast_history(feeds["forecasts"], feeds["forecast_returns"], as_of)]
-    aligned = align_grouped(daily, ["token_id", "date"])
+    aligned = align_grouped(daily, ["token_id", "date"]).where(trd.in_history("date", as_of))
     history = _identity_with_lists(feeds).join(aligned, "token_id", "inner").select(*TRADER_HISTORY_COLUMNS)
     return history.unionByName(trader_hub.select(*TRADER_HISTORY_COLUMNS))
 
@@ -261,7 +261,7 @@ def investor_hub_history(feeds, investor_hub: DataFrame, as_of, full_history: bo
     daily = [investor_grade,
              *inv.fundamental_history_parts(feeds["fundamental_grades"], scores, as_of, not full_history),
              technology, valuation]
-    aligned = align_grouped(daily, ["token_id", "date"])
+    aligned = align_grouped(daily, ["token_id", "date"]).where(trd.in_history("date", as_of))
     history = _identity_with_lists(feeds).join(aligned, "token_id", "inner").select(*INVESTOR_HISTORY_COLUMNS)
     return history.unionByName(investor_hub.select(*INVESTOR_HISTORY_COLUMNS))
 

@@ -83,11 +83,35 @@ def recover(spark: SparkSession, path: str, cluster_by: Sequence[str]) -> None:
         _put_in_place(spark, path, cluster_by)
 
 
-def replace(spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
-    """Overwrite the table with ``df``, which may read from it; ``recover`` makes good a stop on the way."""
+def replace(spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str]) -> DataFrame:
+    """Overwrite the table, or the buckets that ``df`` has, with ``df``, which may read from it; returns its rows.
+
+    ``recover`` makes good a stop on the way.  The rows returned can be read until the next ``replace``.
+    """
     df.write.mode("overwrite").parquet(_beside(path, "ready"))
     _mark_ready(spark, path, True)
     _put_in_place(spark, path, cluster_by)
+    return spark.read.schema(df.schema).parquet(_beside(path, "ready"))
+
+
+def merge_buckets(spark: SparkSession, new_rows: DataFrame, path: str, cluster_by: Sequence[str], time_col: str,
+                  bucket: str, merge) -> DataFrame | None:
+    """Rewrite the buckets that ``new_rows`` touch as ``merge`` of their stored rows (or None) and the new ones.
+
+    A bucket's files are replaced, never added to, so their number stays bounded however many batches come.
+    Returns the rows of the touched buckets, or None without new rows.
+    """
+    recover(spark, path, cluster_by)
+    new_rows = new_rows.withColumn(PERIOD, _period(time_col, bucket))
+    # The buckets of the new rows are bounded by the calendar span they cover.
+    touched = [row[0] for row in new_rows.select(PERIOD).distinct().collect()]
+    if not touched:
+        return None
+    stored = _stored(spark, path)
+    if stored is not None:
+        known = F.col(PERIOD).isin([period for period in touched if period is not None])
+        stored = stored.where(known | F.col(PERIOD).isNull() if None in touched else known).select(*new_rows.columns)
+    return replace(spark, merge(stored, new_rows), path, cluster_by)
 
 
 def table_mark(spark: SparkSession, path: str, time_col: str):

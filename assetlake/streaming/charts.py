@@ -3,9 +3,9 @@
 The chart's dated feeds are read as streams and unioned into one stream
 tagged with the feed name.  Each micro-batch
 
-1. appends its rows to a ``received`` table, partitioned by feed, time
-   bucket and batch id, so that a retried batch replaces exactly its own
-   rows;
+1. adds its rows to a ``received`` table, whose touched time buckets are
+   rewritten into few files; rows carry their batch's id, so that a retried
+   batch replaces exactly its own;
 2. collects the (token_id, time) keys it touched;
 3. rebuilds those keys' chart rows from every row received so far, reading
    only the time buckets the batch touched;
@@ -29,11 +29,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assetlake.plans import charts
-from assetlake.sources.tables import read_table, upsert
+from assetlake.sources.tables import merge_buckets, upsert
 
 FEED = "feed"
 BATCH = "batch_id"
-BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -54,15 +53,9 @@ DAILY = ChartSpec("date", "month", ("ohlcv_daily", "price_daily", "trader_grades
                                                        f["resistance_support"], tokens))
 
 
-def _bucket_of(time_col: str, bucket: str):
-    month = F.year(time_col) * 100 + F.month(time_col)
-    return month * 100 + F.dayofmonth(time_col) if bucket == "day" else month
-
-
 def tagged_union(streams: dict[str, DataFrame], spec: ChartSpec) -> DataFrame:
-    """One stream of every feed's rows, each tagged with its feed name and time bucket."""
-    tagged = [streams[name].withColumn(FEED, F.lit(name))
-              .withColumn(BUCKET, _bucket_of(spec.time_col, spec.bucket)) for name in spec.feeds]
+    """One stream of every feed's rows, each tagged with its feed name."""
+    tagged = [streams[name].withColumn(FEED, F.lit(name)) for name in spec.feeds]
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
 
 
@@ -71,17 +64,17 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Char
     """Record one micro-batch and upsert the chart rows of every key it touched."""
     keys = ["token_id", spec.time_col]
     batch = batch.persist()
-    batch.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(FEED, BUCKET, BATCH).parquet(received)
-    # The buckets of one batch are bounded by the calendar span it covers.
-    buckets = [row[0] for row in batch.select(BUCKET).distinct().collect()]
-    if not buckets:
+
+    def with_batch(stored: DataFrame | None, new: DataFrame) -> DataFrame:
+        return new if stored is None else stored.where(F.col(BATCH) != batch_id).unionByName(new)
+
+    so_far = merge_buckets(spark, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), received, keys,
+                           spec.time_col, spec.bucket, with_batch)
+    if so_far is None:
         batch.unpersist()
         return
     touched = batch.select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-    known = F.col(BUCKET).isin([b for b in buckets if b is not None])
-    so_far = read_table(spark, received).where(known | F.col(BUCKET).isNull() if None in buckets else known)
     feeds = {name: so_far.where(F.col(FEED) == name).select(*feed_columns[name]).join(touched, same, "left_semi")
              for name in spec.feeds}
     rows = spec.build(feeds, tokens)

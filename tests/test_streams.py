@@ -10,6 +10,7 @@ from assetlake.plans import charts
 from assetlake.plans.market import live_price_front
 from assetlake.sources.schemas import FEED_SCHEMAS
 from assetlake.sources.tables import read_table
+from assetlake.streaming.bars import hourly_bars, start_bar_stream
 from assetlake.streaming.charts import HOURLY, feed_stream, start_chart_stream
 from assetlake.streaming.live_front import start_front_stream
 
@@ -66,6 +67,38 @@ def test_hourly_chart_stream_restarts_and_applies_late_rows(spark, tmp_path):
     assert stored.where((F.col("token_id") == 2) & (F.col("timestamp") == hour(0))).first()["trader_grade"] == 60.0
 
 
+def test_received_rows_stay_in_few_files(spark, tmp_path):
+    folders = {name: str(tmp_path / name) for name in HOURLY.feeds}
+    tokens = spark.createDataFrame([(1, "aa", "Alpha", "alpha")], "id bigint, symbol string, name string, cg_id string")
+    for i in range(8):
+        _write(spark, [(1, hour(i), float(i))], "chart_grades_hourly", folders["chart_grades_hourly"])
+        _write(spark, [(1, hour(i), 1.0, 1.0, 1.0, 1.0, float(i))], "ohlcv_hourly", folders["ohlcv_hourly"])
+    for name in ("price_hourly", "signals_hourly"):
+        spark.createDataFrame([], FEED_SCHEMAS[name]).write.parquet(folders[name])
+    streams = {name: feed_stream(spark, folders[name], FEED_SCHEMAS[name], 1) for name in HOURLY.feeds}
+    paths = [str(tmp_path / x) for x in ("chart", "quarantine", "received", "checkpoint")]
+    start_chart_stream(spark, streams, lambda: tokens, HOURLY, *paths).awaitTermination()
+    assert len([*(tmp_path / "checkpoint" / "commits").glob("[0-9]*")]) >= 8
+    assert len([*(tmp_path / "received").rglob("*.parquet")]) <= 4
+    assert sorted((r["volume"], r["trader_grade"]) for r in read_table(spark, paths[0]).collect()) == [(i, i) for i in map(float, range(8))]
+
+
+def test_bar_stream_corrects_finished_hours(spark, tmp_path):
+    folder, target, checkpoint = (str(tmp_path / x) for x in ("live", "bars", "ck"))
+    row = lambda token, minute, price: (token, price, *[None] * 16, None if minute is None else hour(0) + dt.timedelta(minutes=minute))
+
+    def run():
+        stream = feed_stream(spark, folder, FEED_SCHEMAS["live_price"], 1)
+        start_bar_stream(spark, stream, target, checkpoint).awaitTermination()
+        return sorted(map(tuple, hourly_bars(spark, target).collect()))
+
+    _write(spark, [row(1, 10, 5.0), row(1, 20, 7.0), row(1, 60, 6.0), row(1, 30, 0.0), row(1, None, 9.0), row(2, 59, None)], "live_price", folder)
+    assert run() == [(1, hour(0), 5.0, 7.0, 5.0, 7.0), (1, hour(1), 6.0, 6.0, 6.0, 6.0)]
+    # A late opening price, and two snapshots at the closing instant, one of them repeated.
+    _write(spark, [row(1, 1, 6.5), row(1, 20, 8.0), row(1, 20, 7.0)], "live_price", folder)
+    assert run() == [(1, hour(0), 6.5, 8.0, 5.0, 8.0), (1, hour(1), 6.0, 6.0, 6.0, 6.0)]
+
+
 def test_live_front_stream_ignores_late_older_snapshots(spark, tmp_path):
     folder, target, checkpoint = str(tmp_path / "live"), str(tmp_path / "front"), str(tmp_path / "ck")
     values = [None] * 17
