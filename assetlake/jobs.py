@@ -152,6 +152,13 @@ def forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return forecasting.forecast_accuracy(f["forecasts"], f["ohlcv_daily"])
 
 
+def price_forecasts(spark: SparkSession, root: str, as_of=None, store: Store | None = None) -> DataFrame:
+    """Each asset's price forecasts for 14 days, stored, with a report on forecasts made on earlier days."""
+    bars, store = Feeds(spark, root)["ohlcv_daily"], store or Store(fresh_folder(spark, "price-forecasts"))
+    _kept(spark, forecasting.held_out_forecasts(bars, as_of), "price_forecasts_held_out", store, ("days_ahead",))
+    return _kept(spark, forecasting.price_forecasts(bars, as_of), "price_forecasts", store, ("token_id", "date"))
+
+
 GRADE_FEEDS = {"trader_grades": "trader_grade", "ta_grades": "ta_grade", "quant_grades": "quant_grade",
                "investor_grades": "investor_grade", "fundamental_grades": "fundamental_grade",
                "technology_grades": "technology_grade", "valuation_grades": "valuation_grade"}
