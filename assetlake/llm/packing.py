@@ -1,7 +1,8 @@
 """Documents cut and packed into token sequences of one length by cutting-stock column generation.
 
-Documents longer than a sequence are cut into full sequences and a rest. All pieces are counted by length, in
-steps of STEP tokens. A pattern says how many pieces of each length share a sequence. The linear program that
+Documents longer than a sequence are cut into full sequences and a rest. All pieces are counted by length. The plan
+measures a sequence in UNITS units; short pieces of equal length share their units in bundles, so that little is
+lost to rounding. A pattern says how many pieces of each length share a sequence. The linear program that
 needs the fewest sequences starts with patterns of one length each; a knapsack over the current prices finds
 the pattern that improves it most, until none does. Patterns are used as often as the solution says, rounded
 down, and the few pieces left are packed longest first. The plan holds lengths and counts only, so the driver's
@@ -25,8 +26,10 @@ from .ranks import ranked
 from .stored import keep
 from .words import pieces, split
 
-#: Token lengths are rounded up to a multiple of it in patterns.
-STEP = 16
+#: Parts of a sequence that patterns reckon in.
+UNITS = 128
+#: A bundle is at most this part of a sequence.
+BUNDLED = 4
 #: Distinct words whose tokens a Python worker keeps.
 CACHED = 1_000_000
 #: A solution is taken when it needs at most this share more than any could: by its volume, or by its prices.
@@ -162,6 +165,50 @@ def cutting_plan(sizes: np.ndarray, demand: np.ndarray, room: int) -> list[tuple
     return plan
 
 
+class Places:
+    """The sequence of each piece, by its length and its rank among the pieces of that length.
+
+    `counts` holds the number of pieces of each length from 0 to that of a sequence. Pieces of one length are
+    bundled; as many as fit beside full bundles, and those left over, stand alone. Each bundle is one item of a
+    size in units.
+    """
+
+    def __init__(self, counts: np.ndarray) -> None:
+        length = len(counts) - 1
+        unit, tokens = max(1, length // UNITS), np.maximum(np.arange(len(counts)), 1)
+        room = length // unit
+        self.each = 2 ** np.floor(np.log2(np.clip(length // BUNDLED // tokens, 1, unit))).astype(np.int64)
+        fit = length // (self.each * tokens)
+        alone = (length - fit * self.each * tokens) // (-(-tokens // unit) * unit)
+        self.bundled = counts * fit // (fit * self.each + alone) * self.each
+        self.sizes = [np.minimum(-(-tokens * n // unit), room) for n in (self.each, 1)]
+        items = [self.bundled // self.each, counts - self.bundled]
+        order = np.argsort(np.concatenate(self.sizes), kind="stable")
+        size, number = np.concatenate(self.sizes)[order], np.concatenate(items)[order]
+        before = np.cumsum(number) - number
+        first = np.empty(len(order), np.int64)  # number of each kind's first item among all of its size
+        first[order] = before - before[np.searchsorted(size, size)]
+        self.first = np.split(first, 2)
+
+        demand = np.bincount(size, number, room + 1).astype(np.int64)
+        sizes = np.flatnonzero(demand)
+        slots: list[tuple[int, int, int, int]] = []  # size, first item, first sequence, items of the size in a sequence
+        placed, sequences = np.zeros(len(sizes), np.int64), 0
+        for times, pattern in cutting_plan(sizes, demand[sizes], room) if len(sizes) else []:
+            slots += [(int(sizes[i]), int(placed[i]), sequences, int(pattern[i])) for i in np.flatnonzero(pattern)]
+            placed += times * pattern
+            sequences += times
+        self.slots, self.sequences = np.array(sorted(slots), np.int64).reshape(-1, 4), sequences
+
+    def sequence(self, length: np.ndarray, rank: np.ndarray) -> np.ndarray:
+        whole = rank < self.bundled[length]
+        size = np.where(whole, self.sizes[0][length], self.sizes[1][length])
+        item = np.where(whole, self.first[0][length] + rank // self.each[length], self.first[1][length] + rank - self.bundled[length])
+        keys = self.slots[:, 0] * (1 << 44) + self.slots[:, 1]
+        _, first, base, each = self.slots[np.searchsorted(keys, size * (1 << 44) + item, "right") - 1].T
+        return base + (item - first) // each
+
+
 def packed(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, end_id: int = 1, with_ids: bool = False) -> DataFrame:
     """Pieces of documents with their place: `doc_id`, `start`, `length`, `ids_crc32`, `doc_tokens`, `sequence_id`, `offset`.
 
@@ -174,25 +221,15 @@ def packed(docs: DataFrame, tokenizer: str | None = None, length: int = 2048, en
         vocabulary = file.read()
     schema = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * with_ids
     cut = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(lambda x: _cut(x, vocabulary, length, end_id, with_ids), schema)
-    cut = keep(cut.withColumn("steps", F.ceil(F.col("length") / STEP)))
-
-    counts = cut.groupBy("steps").count().orderBy("steps").toPandas()
-    sizes, demand = counts["steps"].to_numpy(np.int64), counts["count"].to_numpy(np.int64)
-    slots: list[tuple[int, int, int, int]] = []  # size, first rank, first sequence, pieces of the size in a sequence
-    placed, sequences = np.zeros(len(sizes), np.int64), 0
-    for times, pattern in cutting_plan(sizes, demand, -(-length // STEP)) if len(sizes) else []:
-        slots += [(int(sizes[i]), int(placed[i]), sequences, int(pattern[i])) for i in np.flatnonzero(pattern)]
-        placed += times * pattern
-        sequences += times
-    order = np.array(sorted(slots), np.int64).reshape(-1, 4)
+    cut = keep(cut)
+    found = cut.groupBy("length").count().toPandas()
+    places = Places(np.bincount(found["length"].to_numpy(np.int64), found["count"], length + 1).astype(np.int64))
 
     @F.pandas_udf("long")
-    def sequence(steps: pd.Series, rank: pd.Series) -> pd.Series:
-        keys = order[:, 0] * (1 << 44) + order[:, 1]
-        _, first, base, each = order[np.searchsorted(keys, steps.to_numpy() * (1 << 44) + rank.to_numpy(), "right") - 1].T
-        return pd.Series(base + (rank.to_numpy() - first) // each)
-
-    ranks = ranked(cut, ["steps"], F.struct("doc_id", "start", "ids_crc32"))
-    before = Window.partitionBy("sequence_id").orderBy("rank", "steps").rowsBetween(Window.unboundedPreceding, -1)
-    out = ranks.withColumn("sequence_id", sequence("steps", "rank")).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
-    return out.drop("steps", "rank")
+    def sequence(size: pd.Series, rank: pd.Series) -> pd.Series:
+        return pd.Series(places.sequence(size.to_numpy(), rank.to_numpy()))
+
+    ranks = ranked(cut, ["length"], F.struct("doc_id", "start", "ids_crc32"))
+    before = Window.partitionBy("sequence_id").orderBy("rank", "length").rowsBetween(Window.unboundedPreceding, -1)
+    out = ranks.withColumn("sequence_id", sequence("length", "rank")).withColumn("offset", F.coalesce(F.sum("length").over(before), F.lit(0)))
+    return out.drop("rank")

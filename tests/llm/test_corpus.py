@@ -12,7 +12,7 @@ import pytest
 
 from assetlake.llm import language, line_field, toxicity, tree_rules
 from assetlake.llm.mixing import fill, mixed
-from assetlake.llm.packing import cutting_plan, packed
+from assetlake.llm.packing import Places, cutting_plan, packed
 from assetlake.llm.surrogates import entities, surrogate, with_surrogates
 from assetlake.llm.words import LOWER, split
 
@@ -68,6 +68,16 @@ def test_cutting_plan_meets_demand_within_room():
     assert sum(times for times, _ in plan) <= 1.02 * (sizes @ demand) / 64 + 2
 
 
+@pytest.mark.parametrize("length", [2048, 300, 7])
+@pytest.mark.parametrize(("low", "high", "least"), [(17, 17, 0.95), (1, 60, 0.95), (100, 300, 0.85), (1, 2048, 0.95)])
+def test_pieces_of_every_length_leave_little_padding(length, low, high, least):
+    sizes = np.sort(np.minimum(np.random.default_rng(low).integers(low, high + 1, 50_000), length))
+    places = Places(np.bincount(sizes, minlength=length + 1))
+    load = np.bincount(places.sequence(sizes, np.arange(len(sizes)) - np.searchsorted(sizes, sizes)), sizes)
+    assert len(load) == places.sequences and load.max() <= length
+    assert load.sum() >= least * length * len(load)
+
+
 def test_packed_pieces_are_the_tokenizers_ids(documents, odd):
     from tokenizers import Tokenizer
 
