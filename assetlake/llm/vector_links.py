@@ -5,9 +5,9 @@ vector and code, and another vector rounded to four bits a coordinate, a few bit
 their cosine that is right on average, and its spread is known. Only pairs that may reach the limit within
 MARGIN times the spread are computed exactly, in double precision.
 
-Pairs to estimate come from TABLES further rotations: vectors meet where the axes nearest to them agree in
-two of these. At a cosine of 0.9 in 64 dimensions 99.7 % of pairs meet in some table, above it more. A pair
-counts in the first table in which it meets. Equal vectors are one from the start. A crowded meeting place is
+Pairs to estimate come from tables: vectors meet where the axes nearest to them agree under two further
+rotations. Wider vectors meet less often in a table and get more of them, so that at a cosine of 0.9 fewer than
+one pair in a thousand meets in none, above it still fewer. A pair counts in the first table in which it meets. Equal vectors are one from the start. A crowded meeting place is
 cut into blocks, and every two of its blocks meet in a task of their own.
 """
 
@@ -20,28 +20,40 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from .components import components
 from .stored import keep
 
-TABLES, MARGIN, BITS = 24, 4.0, 4
+MARGIN, BITS = 4.0, 4
 #: Vectors in a block, and pairs that are estimated at once.
 BLOCK, AT_ONCE = 2000, 1 << 18
 
 
+#: Numbers in the rotations that a worker keeps, about; wide vectors share a few, after flips of their own.
+KEPT = 1 << 22
+
+
+def tables(dimensions: int) -> int:
+    """Tables that vectors of this width need."""
+    return max(24, int(np.ceil(10.5 * np.log(dimensions) - 13)))
+
+
 @lru_cache(maxsize=2)
-def rotations(dimensions: int) -> np.ndarray:
-    """Random rotations: one for the codes, two for each table."""
-    draw = np.random.default_rng(dimensions)
-    turned = [np.linalg.qr(draw.normal(size=(dimensions, dimensions))) for _ in range(1 + 2 * TABLES)]
-    return np.stack([q * np.sign(np.diag(r)) for q, r in turned])
+def rotations(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random rotations, the first one for the codes, and the flips of coordinates between it and each further one."""
+    draw, turns = np.random.default_rng(dimensions), 2 * tables(dimensions)
+    turned = [np.linalg.qr(draw.normal(size=(dimensions, dimensions))) for _ in range(1 + min(turns, max(2, KEPT // dimensions**2)))]
+    return np.stack([q * np.sign(np.diag(r)) for q, r in turned]), draw.choice([-1.0, 1.0], (turns, dimensions))
 
 
 def places(unit: np.ndarray) -> np.ndarray:
     """Where each vector lies in each table: its nearest axes, signs included, under two rotations."""
     nearest = []
-    for turn in rotations(unit.shape[1])[1:]:
-        seen = unit @ turn
+    turns, flips = rotations(unit.shape[1])
+    once = unit @ turns[0]
+    for i, flip in enumerate(flips):
+        seen = (once * flip) @ turns[1 + i % (len(turns) - 1)]
         axis = np.abs(seen).argmax(axis=1)
         nearest.append(2 * axis + (seen[np.arange(len(unit)), axis] > 0))
     return np.stack([a * 2 * unit.shape[1] + b for a, b in zip(nearest[::2], nearest[1::2], strict=True)], axis=1)
@@ -55,7 +67,7 @@ class Codes:
     """Codes, correction factors and rounded coordinates of unit vectors."""
 
     def __init__(self, unit: np.ndarray) -> None:
-        turned = unit @ rotations(unit.shape[1])[0]
+        turned = unit @ rotations(unit.shape[1])[0][0]
         self.dimensions = n = unit.shape[1]
         self.sign = _packed(turned > 0)
         self.ones = np.bitwise_count(self.sign).sum(axis=1).astype(float)
@@ -83,7 +95,7 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = pa.array(np.flatnonzero(sizes == n))
             values = lists.take(some).flatten().to_numpy().reshape(-1, n).astype(float)
             found = places(values / np.linalg.norm(values, axis=1)[:, None])
-            each = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel().astype(np.int32)), TABLES).cast(pa.list_(pa.int32()))
+            each = pa.FixedSizeListArray.from_arrays(pa.array(found.ravel().astype(np.int32)), found.shape[1]).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch.column("a").take(some), batch.column("copies").take(some), lists.take(some), each], ["a", "copies", "vector", "places"])
 
 
@@ -137,11 +149,13 @@ def vector_links(vectors: DataFrame, least: float = 0.9) -> DataFrame:
     non-finite components, link with nothing, nor do vectors of different length. Rows without a vec_id are
     not compared. Rows with the same vec_id count as that many vectors.
     """
-    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>").alias("vector"))
+    stored = vectors.schema["embedding"].dataType.elementType
+    kind = "array<float>" if isinstance(stored, FloatType) else "array<double>"
+    vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(kind).alias("vector"))
     finite = F.forall("vector", lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) < float("inf")), F.lit(False)))
     sound = vectors.where("vec_id is not null and vector is not null").where(finite & F.exists("vector", lambda x: x != 0))
     first = keep(sound.groupBy("vector").agg(F.min("vec_id").alias("a"), F.count("*").alias("copies"), F.max("vec_id").alias("other")))
-    placed = keep(first.drop("other").mapInArrow(_placed, "a long, copies long, vector array<float>, places array<int>"))
+    placed = keep(first.drop("other").mapInArrow(_placed, f"a long, copies long, vector {kind}, places array<int>"))
 
     meet = placed.select(F.size("vector").alias("dimensions"), F.posexplode("places").alias("turn", "place"))
     crowds = meet.groupBy("dimensions", "turn", "place").count().where("count > 1").withColumn("blocks", F.ceil(F.col("count") / BLOCK).cast("int")).drop("count")

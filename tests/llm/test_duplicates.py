@@ -4,11 +4,12 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from assetlake.llm.components import components
 from assetlake.llm.near_copies import near_copies
 from assetlake.llm.repeats import without_repeats
-from assetlake.llm.vector_links import vector_links
+from assetlake.llm.vector_links import places, vector_links
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -103,5 +104,23 @@ def test_vector_links_match_brute_force(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(made)] + odd
     found = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
     expected = {i: (int(near[i].sum()), name[i], name[i] == i) for i in range(144)} | {i: (0, i, True) for i, _ in odd if i} | {None: (0, None, True)}
-    # Each link is found with a probability above 99.7 %; the rotations are fixed, and here all are.
+    # Each link is found with a probability above 99.9 %; the rotations are fixed, and here all are.
     assert found == expected
+
+
+@pytest.mark.parametrize("width", [2, 16, 64, 768])
+def test_pairs_at_the_limit_meet_whatever_their_width(width):
+    rng = np.random.default_rng(width)
+    a, b = rng.normal(size=(2, 4000, width))
+    a /= np.linalg.norm(a, axis=1)[:, None]
+    b -= (a * b).sum(axis=1)[:, None] * a
+    b = 0.9 * a + np.sqrt(1 - 0.81) * b / np.linalg.norm(b, axis=1)[:, None]
+    assert (places(a) == places(b)).any(axis=1).mean() >= 0.999
+
+
+def test_doubles_are_not_compared_as_floats(spark):
+    # The second vector's cosine with the first lies below 0.9 by less than a float can tell.
+    x, y = 0.9 - 1e-10, np.sqrt(1 - (0.9 - 1e-10) ** 2)
+    rows = [(1, [1.0, 0.0]), (2, [x, float(y)]), (3, [1.0, 1e-12])]
+    found = vector_links(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).orderBy("vec_id").collect()
+    assert [(r["n_links"], r["component_id"]) for r in found] == [(1, 1), (0, 2), (1, 1)]
