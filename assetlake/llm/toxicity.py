@@ -125,11 +125,11 @@ class Network:
         value = states[0] @ w["out"][:u] + states[1] @ w["out"][u:]
         return (heed * value).sum(axis=0) + w["level"]
 
-    def slopes(self, x: Inputs, windows: np.ndarray, label: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the mean logistic loss by back-propagation through time."""
+    def slopes(self, x: Inputs, windows: np.ndarray, label: np.ndarray, weight: np.ndarray | float = 1.0) -> dict[str, np.ndarray]:
+        """Gradient of the mean weighted logistic loss by back-propagation through time."""
         w, u, trace = self.weights, UNITS, []
         vectors = self.vectors(x)
-        error = ((sigmoid(self.logits(vectors, windows, trace)) - label) / len(label)).astype(np.float32)
+        error = (weight * (sigmoid(self.logits(vectors, windows, trace)) - label) / len(label)).astype(np.float32)
         heed, states, there = trace.pop(), trace.pop(), (windows >= 0).astype(np.float32)
         out = {k: np.zeros_like(v) for k, v in w.items()}
         pooled = np.einsum("bt,btk->bk", heed, states)
@@ -183,8 +183,13 @@ def _some(x: Inputs, windows: np.ndarray) -> tuple[Inputs, np.ndarray]:
     return Inputs(x.word[used], triples, at, windows, x.text), number.reshape(windows.shape) - gap
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 5, batch: int = 64, rate: float = 0.02, seed: int = 4) -> Network:
-    """A network trained on texts and their labels, 0 or 1."""
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 5, batch: int = 64, rate: float = 0.02, share: float = 1 / 3, seed: int = 4) -> Network:
+    """A network trained on texts and their labels, 0 or 1.
+
+    Toxic texts weigh `share` of all, however many there are, so that a score means the same for every sample.
+    """
+    common = toxic.mean() if len(toxic) else 0
+    weight = np.where(toxic == 1, share / common, (1 - share) / (1 - common)).astype(np.float32) if 0 < common < 1 else np.ones(len(toxic), np.float32)
     words = split(texts, NO_LETTER, LOWER)
     held, n = np.unique(pd.DataFrame({"word": words.hashes(), "text": words.text}).drop_duplicates()["word"], return_counts=True)
     network, draw = Network(held[n >= OFTEN], seed), np.random.default_rng(seed)
@@ -201,7 +206,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 5, batch: int = 64, ra
         for at in range(0, len(chosen), batch):
             pace = rate * (1 - (round_ + at / len(chosen)) / rounds)
             some = chosen[at : at + batch]
-            slopes = network.slopes(*_some(x, x.windows[some]), toxic[x.text[some]])
+            slopes = network.slopes(*_some(x, x.windows[some]), toxic[x.text[some]], weight[x.text[some]])
             turn += 1
             for k, slope in slopes.items():
                 mean[k] += 0.1 * (slope - mean[k])

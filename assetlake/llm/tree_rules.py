@@ -93,8 +93,12 @@ class Trees:
         return 1 / (1 + np.exp(-total))
 
 
-def fit(x: np.ndarray, y: np.ndarray, monotone: np.ndarray, trees: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 32, ridge: float = 1.0) -> Trees:
-    """Boosted trees for the logistic loss, on histograms of at most `bins` quantiles of each feature."""
+def fit(x: np.ndarray, y: np.ndarray, monotone: np.ndarray, weight: np.ndarray | None = None, trees: int = 40, depth: int = 3, rate: float = 0.3, bins: int = 32, ridge: float = 1.0) -> Trees:
+    """Boosted trees for the logistic loss, on histograms of at most `bins` quantiles of each feature.
+
+    Rows count by `weight`, in proportion to its mean.
+    """
+    weight = np.ones(len(y)) if weight is None or not len(y) else weight / weight.mean()
     inner = 2**depth - 1
     edges = [np.unique(np.quantile(c, np.linspace(0, 1, bins + 1)[1:-1])) if len(x) else np.zeros(1) for c in x.T]
     binned = np.stack([np.searchsorted(e, c, "left") for e, c in zip(edges, x.T, strict=True)], axis=1)
@@ -102,7 +106,7 @@ def fit(x: np.ndarray, y: np.ndarray, monotone: np.ndarray, trees: int = 40, dep
     total = np.zeros(len(y))
     for t in range(trees):
         p = 1 / (1 + np.exp(-total))
-        slope, bend, node = y - p, p * (1 - p), np.zeros(len(y), np.int64)
+        slope, bend, node = weight * (y - p), weight * p * (1 - p), np.zeros(len(y), np.int64)
         low, high = np.full(2 * inner + 1, -np.inf), np.full(2 * inner + 1, np.inf)
         for i in range(inner):
             here = node == i
@@ -135,11 +139,11 @@ def learned(sample: DataFrame) -> Trees:
         for batch in pieces(batches):
             values = statistics(batch.column("text"))[1]
             rows = pa.FixedSizeListArray.from_arrays(pa.array(values.ravel()), len(FEATURES)).cast(pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), rows], ["doc_id", "label", "x"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), batch.column("weight"), rows], ["doc_id", "label", "weight", "x"])
 
-    rows = sample.select("doc_id", "label", "text").mapInArrow(features, "doc_id long, label int, x array<double>").toPandas().sort_values("doc_id")
+    rows = sample.select("doc_id", "label", "weight", "text").mapInArrow(features, "doc_id long, label int, weight double, x array<double>").toPandas().sort_values("doc_id")
     x = np.stack(rows["x"].to_list()) if len(rows) else np.zeros((0, len(FEATURES)))
-    return fit(x, rows["label"].to_numpy(float), MONOTONE)
+    return fit(x, rows["label"].to_numpy(float), MONOTONE, rows["weight"].to_numpy(float))
 
 
 def judged(docs: DataFrame, trees: Trees, least_words: int = 20, most_repeated: int = 30, threshold: float = 0.5) -> DataFrame:

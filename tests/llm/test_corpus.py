@@ -13,6 +13,7 @@ import pytest
 from assetlake.llm import language, line_field, toxicity, tree_rules
 from assetlake.llm.mixing import fill, mixed
 from assetlake.llm.packing import Places, cutting_plan, packed
+from assetlake.llm.samples import labelled
 from assetlake.llm.surrogates import entities, surrogate, with_surrogates
 from assetlake.llm.words import LOWER, split
 
@@ -163,6 +164,41 @@ def test_trees_obey_their_directions():
     assert ((trees.score(x) > 0.5) == y).mean() > 0.9
 
 
+def test_trees_count_rows_by_weight():
+    x, y = np.repeat([[0.0], [1.0]], 100, axis=0), np.tile([0.0, 1.0], 100)
+    score = tree_rules.fit(x, y, np.array([0]), np.where(y == 1, 3.0, 1.0)).score(np.array([[0.0], [1.0]]))
+    assert tree_rules.fit(x, y, np.array([0])).score(x) == pytest.approx(0.5) and score == pytest.approx(0.75, abs=0.02)
+
+
+def test_samples_are_bounded_and_say_what_they_stand_for(spark, documents, odd):
+    docs = documents([(i, "a" * (30_000 if i % 2 else 10), None, None) for i in range(100)] + [(200, None, None, None), (201, "no label", None, None)])
+    labels = spark.createDataFrame([(i, int(i < 20)) for i in range(100)] + [(0, 1), (1, 0), (200, 1), (None, 1), (5000, None)], "doc_id long, toxic int")
+    rows = labelled(docs, labels, "toxic", each=(40, 50)).collect()
+    count = {x: sum(r["label"] == x for r in rows) for x in (0, 1)}
+    assert count == {0: 40, 1: 19} and all(r["label"] == int(r["doc_id"] < 20) and r["doc_id"] != 1 for r in rows)
+    assert {r["weight"] for r in rows if r["label"] == 0} == {2.0} and max(len(r["text"]) for r in rows) == 30_000
+    few = labelled(docs.where("doc_id % 2 = 1"), labels, "toxic", each=(40, 50), characters=70_000).collect()
+    assert sorted(r["label"] for r in few) == [0, 0, 0, 1, 1, 1]  # the first ones that reach 70,000 characters
+    for some in (labelled(odd, labels.limit(0), "toxic", each=(5, 5)), labelled(odd.limit(0), labels, "toxic", each=(5, 5))):
+        assert some.count() == 0 and tree_rules.learned(some).score(np.zeros((1, 9))) == 0.5
+        assert toxicity.rated(odd, toxicity.learned(some)).count() == 8 and line_field.scored(odd, line_field.learned(some)).count() == 8
+
+
+def plain_counts(text):
+    """Statistics of a text, counted word by word."""
+    words = re.findall(r"[^\x20\x09-\x0D]+", text)
+    lines = [line for line in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+    covered = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(8)}
+    return [len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(covered)]
+
+
+def test_statistics_equal_plain_counts():
+    rng = random.Random(3)
+    texts = ["".join(rng.choice(["a ", "b ", "é ", "#|", "\n", "a b a b a b a b\n", "\t", " ", "日 "]) for _ in range(rng.randrange(60))) for _ in range(300)]
+    assert tree_rules.statistics(pa.array(texts))[0].tolist() == [plain_counts(t) for t in texts]
+
+
 def test_statistics_of_a_small_text():
     text = pa.array(["a b\n\na b\n#é 1 2 3 4 5 6 7 8 1 2 3 4 5 6 7 8", None])
     counts, _ = tree_rules.statistics(text)
@@ -180,7 +216,32 @@ def test_line_field_gradient_and_marginals():
     assert field.marginals(lines)[0][:3, 1] == pytest.approx(brute)
 
 
-def test_network_learns_and_its_gradient_is_right():
+def test_network_gradient_is_that_of_its_loss():
+    texts = pa.array(["one two three four", "two five", "six one one " * 15])
+    label, weight = np.array([1, 0, 1, 0]), np.array([0.5, 2, 1, 1.5])
+    x = toxicity.inputs(split(texts, toxicity.NO_LETTER, LOWER), np.sort(split(pa.array(["one five"])).hashes()))
+    network = toxicity.Network(np.sort(split(pa.array(["one five"])).hashes()))
+    network.weights = {k: v.astype(float) for k, v in network.weights.items()}
+    windows = x.windows[:4]
+    assert len(windows) == 4
+
+    def loss():
+        odds = network.logits(network.vectors(x), windows).astype(float)
+        return (weight * (np.logaddexp(0, odds) - label * odds)).mean()
+
+    slopes, step = network.slopes(x, windows, label, weight), 1e-2
+    for name, values in network.weights.items():
+        for at in np.argsort(-np.abs(slopes[name]).ravel())[:4]:
+            old = values.flat[at]
+            values.flat[at] = old + step
+            above = loss()
+            values.flat[at] = old - step
+            below = loss()
+            values.flat[at] = old
+            assert slopes[name].flat[at] == pytest.approx((above - below) / (2 * step), rel=0.02, abs=2e-4), name
+
+
+def test_network_learns():
     # The insults are there to be found; all texts are made up.
     rng = random.Random(4)
     words = [f"{a}{b}" for a in ("la", "mo", "ti", "re") for b in ("na", "so", "ku", "pe")]
