@@ -18,8 +18,14 @@ from assetlake.llm.stored import keep
 from assetlake.llm.surrogates import with_surrogates
 
 
+def _small_batches(spark: SparkSession) -> None:
+    """Have the session hand texts to Python in batches of 4 MB: both sides hold several of them, by default of 64 MB."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose worst window is likelier harmless than toxic; those without text stay."""
+    _small_batches(spark)
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     network = toxicity.learned(labelled(docs, labels, "toxic", each=(2000, 1000)))
     return toxicity.rated(docs, network).where("score < 0.5").select(*docs.columns)
@@ -27,6 +33,7 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document of smallest id of each group of near copies, once; documents without an id stay."""
+    _small_batches(spark)
     groups = keep(near_copies(docs, shingle=5, percent=80))
     copies = keep(groups.where(~F.col("kept")).select("doc_id").distinct())
     repeated = keep(groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"))
@@ -37,6 +44,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def with_private_data_replaced(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, with surrogates for personal data and secrets; the key comes from the session if it has one."""
+    _small_batches(spark)
     secret = spark.conf.get("spark.corpus.surrogateKey", "corpus")
     return with_surrogates(docs, secret).select(*docs.columns)
 
@@ -49,6 +57,7 @@ def in_target_proportions(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def in_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents as pieces of sequences of 2048 tokens."""
+    _small_batches(spark)
     return packed(docs, length=2048)
 
 
