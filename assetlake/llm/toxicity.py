@@ -50,6 +50,7 @@ class Inputs:
 
 def inputs(words: Words, vocabulary: np.ndarray) -> Inputs:
     code, distinct = pd.factorize(words.hashes())
+    code = code.astype(np.int32)
     place = np.zeros(len(distinct), np.int64)
     place[code[::-1]] = np.arange(len(code))[::-1]
     found = np.minimum(np.searchsorted(vocabulary, distinct), max(0, len(vocabulary) - 1))
@@ -70,9 +71,9 @@ def inputs(words: Words, vocabulary: np.ndarray) -> Inputs:
     n = np.where(words.count > 0, np.maximum(-(-(words.count - WINDOW) // STRIDE), 0) + 1, 0)
     text = np.repeat(np.arange(len(n)), n)
     first = words.first[text] + STRIDE * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n))
-    each = first[:, None] + np.arange(WINDOW)
+    each = first.astype(np.int32)[:, None] + np.arange(WINDOW, dtype=np.int32)
     inside = each < words.first[text + 1][:, None]
-    return Inputs(word, triples.astype(np.int64), at, np.where(inside, code[np.minimum(each, max(0, len(code) - 1))] if len(code) else 0, -1), text)
+    return Inputs(word, triples.astype(np.int64), at, np.where(inside, code[np.minimum(each, np.int32(max(0, len(code) - 1)))] if len(code) else np.int32(0), np.int32(-1)), text)
 
 
 def _summed(row: np.ndarray, values: np.ndarray, rows: int) -> np.ndarray:

@@ -72,8 +72,15 @@ class Words:
         """Number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.first) - 1), self.count)
 
-    def hashes(self) -> np.ndarray:
-        return _ranges(_BYTE[self.data], self.start, self.end, _BASE)
+    def hashes(self, block: int = 1 << 20) -> np.ndarray:
+        """Hash of each word, worked out for about `block` bytes at a time, as it takes many times their memory."""
+        out, at = np.empty(len(self.start), np.uint64), 0
+        while at < len(out):
+            begin = self.start[at]
+            stop = max(at + 1, int(np.searchsorted(self.end, begin + block, "right")))
+            out[at:stop] = _ranges(_BYTE[self.data[begin : self.end[stop - 1]]], self.start[at:stop] - begin, self.end[at:stop] - begin, _BASE)
+            at = stop
+        return out
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -254,6 +254,13 @@ def test_network_learns():
     assert ((rating[:120] > 0.5) == toxic).mean() > 0.95 and (rating[120:] == 0).all()
 
 
+def test_words_have_the_same_hashes_in_blocks_of_any_size():
+    words = split(pa.array(["a bb ccc", None, "é" * 50 + " a", " ", "bb a"]))
+    whole = words.hashes()
+    assert whole[0] == whole[4] == whole[6] != whole[1] == whole[5] and len(set(whole.tolist())) == 4
+    assert all((words.hashes(block) == whole).all() for block in (1, 7, 64))
+
+
 def test_a_passage_of_half_a_window_is_whole_in_one():
     passage = "a b c d e f g h i j k l m n o p".split()
     for before in range(1, 70):
