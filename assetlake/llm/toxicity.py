@@ -184,7 +184,7 @@ def _some(x: Inputs, windows: np.ndarray) -> tuple[Inputs, np.ndarray]:
     return Inputs(x.word[used], triples, at, windows, x.text), number.reshape(windows.shape) - gap
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 5, batch: int = 64, rate: float = 0.02, share: float = 1 / 3, seed: int = 4) -> Network:
+def fit(texts: pa.Array, toxic: np.ndarray, rounds: int = 5, batch: int = 64, rate: float = 0.02, share: float = 0.2, seed: int = 4) -> Network:
     """A network trained on texts and their labels, 0 or 1.
 
     Toxic texts weigh `share` of all, however many there are, so that a score means the same for every sample.
