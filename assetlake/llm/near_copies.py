@@ -142,8 +142,8 @@ def near_copies(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFra
 
     Documents are linked when their sets of `shingle` lower-cased words share `percent` percent of their
     union. component_id is the smallest doc_id reachable by links, and kept marks the document that has it.
-    Texts without words, and null ones, link with nothing. Rows that share a doc_id are one document if their
-    sets are equal; else each row links by its own set. Rows without a doc_id come back unlinked: their
+    Texts without words, and null ones, link with nothing. Rows that share a doc_id are one document; if their
+    texts differ, its links are checked on one of them. Rows without a doc_id come back unlinked: their
     component_id is null, and they are kept.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
