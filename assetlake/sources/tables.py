@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from assetlake.operators.keys import split_by_key
+from assetlake.operators.keys import repeated_keys, split_by_key
 
 PERIOD = "period"
 
@@ -132,7 +132,9 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[s
     recover(spark, path, keys)
     new_rows.write.mode("overwrite").parquet(_beside(path, "incoming"))
     incoming = spark.read.schema(new_rows.schema).parquet(_beside(path, "incoming"))
-    accepted, rejected = split_by_key(incoming, keys)
+    repeated = repeated_keys(incoming, keys)
+    repeated.write.mode("overwrite").parquet(_beside(path, "repeated"))
+    accepted, rejected = split_by_key(incoming, keys, spark.read.schema(repeated.schema).parquet(_beside(path, "repeated")))
     rejected.withColumn("run_id", F.lit(uuid.uuid4().hex)).write.mode("append").parquet(quarantine_path)
 
     result, stored = accepted.withColumn(PERIOD, _period(time_col, bucket)), _stored(spark, path)

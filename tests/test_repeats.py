@@ -8,6 +8,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
+from assetlake.operators import keys
 from assetlake.operators.joins import one_per_key
 from assetlake.plans import hubs
 from assetlake.sources import tables
@@ -90,3 +91,17 @@ def test_stopped_replacement_loses_no_row(spark, tmp_path, monkeypatch):
         replace(spark, read_table(spark, path).union(_bars(spark, (2, 1, 20))), path, ("token_id",))
     recover(spark, path, ("token_id",))
     assert sorted(r["x"] for r in read_table(spark, path).collect()) == [10, 20]
+
+
+def test_only_rows_that_share_a_key_are_compared(spark, tmp_path, monkeypatch):
+    compared, distinct_rows = [], keys.distinct_rows
+
+    def watched(df):
+        compared.append(sorted(r["x"] for r in df.collect()))
+        return distinct_rows(df)
+
+    monkeypatch.setattr(keys, "distinct_rows", watched)
+    rows = _bars(spark, (1, 1, 10), (2, 1, 20), (2, 1, 20), (3, 1, 30), (3, 1, 31))
+    after = upsert(spark, rows, str(tmp_path / "t"), ["token_id", "date"], "date", str(tmp_path / "q"))
+    assert compared == [[20, 20, 30, 31]]
+    assert sorted(r["x"] for r in after.collect()) == [10, 20]
