@@ -12,6 +12,15 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
+def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
+    """The rows dealt by ``keys`` to as many partitions as the session's shuffles have.
+
+    Naming their number keeps Spark from merging partitions whose rows are small only while they are compressed.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def one_per_key(df: DataFrame, key: str = "token_id") -> DataFrame:
     """One row for each ``key``; of several, the one whose values come first as JSON text."""
     rest = F.struct(*[c for c in df.columns if c != key])
@@ -60,11 +69,12 @@ def forward_band(anchors: DataFrame, targets: DataFrame, key: str, time_col: str
         anchor_col,
         F.explode(F.sequence(F.date_sub(F.col(time_col), high), F.date_sub(F.col(time_col), low))))
     left = anchors.withColumnRenamed(time_col, anchor_col)
+    left, expanded = (dealt_by(df, key, anchor_col) for df in (left, expanded))
     return left.join(expanded, [key, anchor_col], "inner")
 
 
 def align_grouped(frames: Sequence[DataFrame], keys: Sequence[str], every_row: bool = False) -> DataFrame:
-    """The frames side by side on ``keys``, with one shuffle for all of them; each frame is read once.
+    """The frames side by side on ``keys``; each frame is read and shuffled once.
 
     The rows of all frames, each as one struct column, are grouped by key.  By default a key has one row: of
     several rows of a frame it takes the one whose values come first as JSON text, and so repeated and restated
@@ -72,6 +82,8 @@ def align_grouped(frames: Sequence[DataFrame], keys: Sequence[str], every_row: b
     rows with a NULL key part, which match nothing, stand alone.
     """
     keys = list(keys)
+    if not every_row:  # grouping by key and date needs no shuffle beyond the one that the frames' own steps need
+        frames = [dealt_by(frame, keys[0]) for frame in frames]
     rest = [F.struct(*[c for c in frame.columns if c not in keys]) for frame in frames]
     types = [frame.select(row.alias("row")).schema["row"].dataType for frame, row in zip(frames, rest)]
     lone = F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), F.monotonically_increasing_id())

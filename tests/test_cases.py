@@ -191,3 +191,11 @@ def test_upsert_mark_semantics(spark, tmp_path):
     assert sorted(rows(again, "date", "v")) == [(D(2025, 1, 1), 1.0), (D(2025, 1, 2), 2.0), (D(2025, 1, 3), 3.0),
                                                 (D(2025, 1, 4), 40.0), (D(2025, 1, 5), 50.0)]
     assert read_table(spark, quarantine) is None or read_table(spark, quarantine).count() == 0
+
+
+def test_histories_are_aligned_without_another_shuffle(spark, capsys):
+    keys = ["token_id", "date"]
+    feeds = [spark.createDataFrame([(1, D(2025, 1, 1), 1.0)], f"token_id bigint, date date, {c} double") for c in "ab"]
+    lagged = [with_lags(df, ["token_id"], ["date"], [Lag(c)]) for df, c in zip(feeds, "ab", strict=True)]
+    align_grouped(lagged, keys).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
