@@ -13,12 +13,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def dealt_by(df: DataFrame, *keys: str) -> DataFrame:
-    """The rows dealt by ``keys`` to as many partitions as the session's shuffles have.
+# Rows of all feeds together that one task sorts and aligns.
+ROWS_PER_TASK = 250_000
+
+
+def partitions_for(feeds: Sequence[DataFrame]) -> int:
+    """How many partitions the feeds' rows are dealt to: as the session's shuffles have, or more for many rows."""
+    rows = reduce(DataFrame.union, [df.select(F.lit(1)) for df in feeds]).count()
+    return max(_session_partitions(feeds[0]), -(-rows // ROWS_PER_TASK))
+
+
+def _session_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def dealt_by(df: DataFrame, *keys: str, partitions: int | None = None) -> DataFrame:
+    """The rows dealt by ``keys`` to ``partitions``, by default as many as the session's shuffles have.
 
     Naming their number keeps Spark from merging partitions whose rows are small only while they are compressed.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(partitions or _session_partitions(df), *keys)
 
 
 def one_per_key(df: DataFrame, key: str = "token_id") -> DataFrame:
@@ -73,17 +87,19 @@ def forward_band(anchors: DataFrame, targets: DataFrame, key: str, time_col: str
     return left.join(expanded, [key, anchor_col], "inner")
 
 
-def align_grouped(frames: Sequence[DataFrame], keys: Sequence[str], every_row: bool = False) -> DataFrame:
+def align_grouped(frames: Sequence[DataFrame], keys: Sequence[str], every_row: bool = False,
+                  partitions: int | None = None) -> DataFrame:
     """The frames side by side on ``keys``; each frame is read and shuffled once.
 
     The rows of all frames, each as one struct column, are grouped by key.  By default a key has one row: of
     several rows of a frame it takes the one whose values come first as JSON text, and so repeated and restated
     rows don't multiply.  With ``every_row`` a key has every combination of the frames' rows, as in ``align``, and
-    rows with a NULL key part, which match nothing, stand alone.
+    rows with a NULL key part, which match nothing, stand alone.  Frames of feeds that were ``dealt_by`` the first key
+    to ``partitions`` are aligned where they are.
     """
     keys = list(keys)
     if not every_row:  # grouping by key and date needs no shuffle beyond the one that the frames' own steps need
-        frames = [dealt_by(frame, keys[0]) for frame in frames]
+        frames = [dealt_by(frame, keys[0], partitions=partitions) for frame in frames]
     rest = [F.struct(*[c for c in frame.columns if c not in keys]) for frame in frames]
     types = [frame.select(row.alias("row")).schema["row"].dataType for frame, row in zip(frames, rest)]
     lone = F.when(reduce(lambda a, b: a | b, [F.col(k).isNull() for k in keys]), F.monotonically_increasing_id())

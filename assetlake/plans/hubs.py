@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assetlake.operators.joins import align_grouped, merge_preferring, one_per_key
+from assetlake.operators.joins import align_grouped, dealt_by, merge_preferring, one_per_key, partitions_for
 from assetlake.operators.snapshot import table_max
 from assetlake.plans import identity as ident
 from assetlake.plans import investor as inv
@@ -226,17 +226,25 @@ def _identity_with_lists(feeds) -> DataFrame:
     return _chain(one_per_key(ident.token_identity(feeds["tokens"], feeds["app_config"])), _lists(feeds))
 
 
+def _dealt_feeds(feeds, names) -> tuple[dict[str, DataFrame], int]:
+    """The named feeds dealt by asset, and to how many partitions: the more rows, the more, so that tasks stay small."""
+    partitions = partitions_for([feeds[name] for name in names])
+    return {name: dealt_by(feeds[name], "token_id", partitions=partitions) for name in names}, partitions
+
+
 def trader_hub_history(feeds, trader_hub: DataFrame, as_of) -> DataFrame:
     """Per active asset and past date: grades, quant metrics, signals and forecasts; plus today's hub rows."""
-    trader_grade = trd.trader_grade_change(feeds["trader_grades"], as_of=as_of).select(
+    dealt, partitions = _dealt_feeds(feeds, ("trader_grades", "ta_grades", "quant_grades", "signals_daily", "forecasts",
+                                             "forecast_returns"))
+    trader_grade = trd.trader_grade_change(dealt["trader_grades"], as_of=as_of).select(
         "token_id", "date", F.col("trader_grade").alias("tm_trader_grade"),
         F.col("trader_grade_24h_pct_change").alias("tm_trader_grade_24h_pct_change"))
     daily = [trader_grade,
-             trd.ta_grade_change(feeds["ta_grades"], as_of=as_of),
-             trd.quant_metrics(feeds["quant_grades"], as_of=as_of),
-             trd.signal_history(feeds["signals_daily"], as_of),
-             trd.forecast_history(feeds["forecasts"], feeds["forecast_returns"], as_of)]
-    aligned = align_grouped(daily, ["token_id", "date"]).where(trd.in_history("date", as_of))
+             trd.ta_grade_change(dealt["ta_grades"], as_of=as_of),
+             trd.quant_metrics(dealt["quant_grades"], as_of=as_of),
+             trd.signal_history(dealt["signals_daily"], as_of),
+             trd.forecast_history(dealt["forecasts"], dealt["forecast_returns"], as_of)]
+    aligned = align_grouped(daily, ["token_id", "date"], partitions=partitions).where(trd.in_history("date", as_of))
     history = _identity_with_lists(feeds).join(aligned, "token_id", "inner").select(*TRADER_HISTORY_COLUMNS)
     return history.unionByName(trader_hub.select(*TRADER_HISTORY_COLUMNS))
 

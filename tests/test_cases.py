@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from assetlake.functions import (clean_platforms, first_url, impute_fdv, pct_change, return_since, to_fixed,
                                  to_whole)
-from assetlake.operators import Lag, align, align_grouped, forward_band, latest_with_lags, split_by_key, with_lags
+from assetlake.operators import (Lag, align, align_grouped, forward_band, joins, latest_with_lags, split_by_key,
+                                 with_lags)
 from assetlake.operators.checks import Check, run_checks
-from assetlake.plans import identity, trader
+from assetlake.plans import hubs, identity, trader
 from assetlake.sources.tables import read_table, table_mark, upsert
 
 D = dt.date
@@ -199,3 +200,13 @@ def test_histories_are_aligned_without_another_shuffle(spark, capsys):
     lagged = [with_lags(df, ["token_id"], ["date"], [Lag(c)]) for df, c in zip(feeds, "ab", strict=True)]
     align_grouped(lagged, keys).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+
+
+def test_histories_of_many_rows_are_dealt_to_more_partitions(spark, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 2)
+    feeds = {c: spark.createDataFrame([(i, D(2025, 1, 1), 1.0) for i in range(10)], f"token_id bigint, date date, {c} double") for c in "ab"}
+    dealt, partitions = hubs._dealt_feeds(feeds, "ab")
+    lagged = [with_lags(dealt[c], ["token_id"], ["date"], [Lag(c)]) for c in "ab"]
+    joins.align_grouped(lagged, ["token_id", "date"], partitions=partitions).explain()
+    exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
+    assert partitions == 10 and len(exchanges) == 2 and all(", 10)" in line for line in exchanges)
