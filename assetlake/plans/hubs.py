@@ -257,19 +257,21 @@ def investor_hub_history(feeds, investor_hub: DataFrame, as_of, full_history: bo
     fills them for every date, which a stored history needs so that an
     upsert never blanks earlier days.
     """
-    investor_grade = inv.investor_grade_change(feeds["investor_grades"], as_of=as_of).select(
+    dealt, partitions = _dealt_feeds(feeds, ("investor_grades", "fundamental_grades", *FUNDAMENTAL_SCORE_FEEDS,
+                                             "technology_grades", "valuation_grades"))
+    investor_grade = inv.investor_grade_change(dealt["investor_grades"], as_of=as_of).select(
         "token_id", "date", F.col("investor_grade").alias("tm_investor_grade"),
         F.col("investor_grade_7d_pct_change").alias("tm_investor_grade_7d_pct_change"))
-    scores = {name: feeds[name] for name in FUNDAMENTAL_SCORE_FEEDS}
-    technology = inv.technology_metrics(feeds["technology_grades"], as_of=as_of)
-    valuation = inv.valuation_metrics(feeds["valuation_grades"], as_of=as_of)
+    scores = {name: dealt[name] for name in FUNDAMENTAL_SCORE_FEEDS}
+    technology = inv.technology_metrics(dealt["technology_grades"], as_of=as_of)
+    valuation = inv.valuation_metrics(dealt["valuation_grades"], as_of=as_of)
     if not full_history:
         technology = technology.where(F.col("date") == table_max(feeds["technology_grades"], "date"))
         valuation = valuation.where(F.col("date") == table_max(feeds["valuation_grades"], "date"))
     daily = [investor_grade,
-             *inv.fundamental_history_parts(feeds["fundamental_grades"], scores, as_of, not full_history),
+             *inv.fundamental_history_parts(dealt["fundamental_grades"], scores, as_of, not full_history),
              technology, valuation]
-    aligned = align_grouped(daily, ["token_id", "date"]).where(trd.in_history("date", as_of))
+    aligned = align_grouped(daily, ["token_id", "date"], partitions=partitions).where(trd.in_history("date", as_of))
     history = _identity_with_lists(feeds).join(aligned, "token_id", "inner").select(*INVESTOR_HISTORY_COLUMNS)
     return history.unionByName(investor_hub.select(*INVESTOR_HISTORY_COLUMNS))
 
