@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assetlake.functions.numeric import pct_change, return_since, trend
@@ -182,19 +182,28 @@ def forward_forecast_band(forecasts: DataFrame) -> DataFrame:
 
 
 def forecast_history(forecasts: DataFrame, forecast_returns: DataFrame, as_of) -> DataFrame:
-    """Forecast block for every past forecast date, with that date's predicted return."""
-    anchors = forecasts.where(F.col("date") <= F.lit(today_of(as_of))).select("token_id", "date")
-    targets = forecasts.select("token_id", "date", *FORECAST_FIELDS)
-    low, high = FORECAST_BAND_DAYS
-    pairs = forward_band(anchors, targets, "token_id", "date", low, high)
-    ranked = first_rows_per_key(pairs, ["token_id", "anchor_date"], ["date", *FORECAST_FIELDS], FORECAST_STEPS)
-    blocks = collect_map(ranked, ["token_id", "anchor_date"], "forecasts_for_next_7_days",
-                         horizon_label("rank"), _forecast_value()) \
-        .withColumnRenamed("anchor_date", "date")
-    returns = forecast_returns.select("token_id", "date",
-                                      F.round("predicted_return", 4).alias("predicted_returns_7d"))
-    return blocks.join(returns, ["token_id", "date"], "inner") \
-        .select("token_id", "date", "forecasts_for_next_7_days", "predicted_returns_7d")
+    """Forecast block for every past forecast date, with that date's predicted return.
+
+    Each asset's days are gathered first and then look ahead in the asset's own rows, so that every feed row is
+    shuffled once.  A date with n forecast rows counts each forecast ahead of it n times, as each row pairs with each.
+    """
+    # NULLs come last, also within a struct.
+    forecast = F.struct(*[part for c in FORECAST_FIELDS for part in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
+    predicted = F.struct(F.round("predicted_return", 4).alias("predicted_returns_7d"))
+    rows = forecasts.select("token_id", "date", forecast.alias("_forecast")).unionByName(
+        forecast_returns.select("token_id", "date", predicted.alias("_return")), allowMissingColumns=True)
+    days = rows.where(F.col("token_id").isNotNull() & F.col("date").isNotNull()).groupBy("token_id", "date").agg(
+        F.slice(F.array_sort(F.collect_list("_forecast")), 1, FORECAST_STEPS).alias("_forecasts"),
+        F.count("_forecast").cast("int").alias("_count"), F.collect_list("_return").alias("_returns"))
+    ahead = Window.partitionBy("token_id").orderBy(F.unix_date("date")).rangeBetween(*FORECAST_BAND_DAYS)
+    first = F.slice(F.flatten(F.collect_list("_forecasts").over(ahead)), 1, FORECAST_STEPS)
+    steps = F.slice(F.flatten(F.transform("_ahead", lambda x: F.array_repeat(x, F.least("_count", F.lit(FORECAST_STEPS))))),
+                    1, FORECAST_STEPS)
+    labelled = F.transform(steps, lambda x, i: F.struct(
+        horizon_label(i + 1).alias("key"), F.struct(*[x[c].alias(c) for c in FORECAST_FIELDS]).alias("value")))
+    return days.withColumn("_ahead", first) \
+        .where((F.col("date") <= F.lit(today_of(as_of))) & (F.col("_count") > 0) & (F.size("_ahead") > 0)) \
+        .select("token_id", "date", F.map_from_entries(labelled).alias("forecasts_for_next_7_days"), F.inline("_returns"))
 
 
 # --- scenarios, levels, correlations, value locked ---------------------------------------------

@@ -210,3 +210,19 @@ def test_histories_of_many_rows_are_dealt_to_more_partitions(spark, monkeypatch,
     joins.align_grouped(lagged, ["token_id", "date"], partitions=partitions).explain()
     exchanges = [line for line in capsys.readouterr().out.splitlines() if "Exchange hashpartitioning" in line]
     assert partitions == 10 and len(exchanges) == 2 and all(", 10)" in line for line in exchanges)
+
+
+def test_forecast_history_shuffles_each_forecast_once(spark, capsys):
+    day = lambda d, *values: (1, D(2025, 1, d), *values)
+    forecasts = spark.createDataFrame([day(1, 1.0, 1.0, 1.0), day(1, 2.0, 2.0, 2.0), day(2, None, 3.0, 3.0), day(2, 4.0, 4.0, 4.0), day(9, 5.0, 5.0, 5.0)],
+                                      "token_id bigint, date date, forecast double, forecast_upper double, forecast_lower double")
+    returns = spark.createDataFrame([day(1, 0.5), day(2, 0.6)], "token_id bigint, date date, predicted_return double")
+    dealt = [joins.dealt_by(df, "token_id") for df in (forecasts, returns)]
+    history = trader.forecast_history(*dealt, D(2025, 1, 10))
+    first, second = history.orderBy("date").collect()
+    # Both rows of the first day pair with both of the next; NULLs come last.
+    assert [first["forecasts_for_next_7_days"][f"{i}-day-forecast"]["forecast"] for i in range(1, 5)] == [4.0, 4.0, None, None]
+    assert {k: v["forecast"] for k, v in second["forecasts_for_next_7_days"].items()} == {"1-day-forecast": 5.0, "2-day-forecast": 5.0}
+    history.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 2 and "explode(sequence" not in plan
