@@ -26,6 +26,8 @@ from pyspark.sql.utils import AnalysisException
 from assetlake.operators.keys import repeated_keys, split_by_key
 
 PERIOD = "period"
+#: Rows in a page of a bucket's files, the least that a filter on the clustering columns can skip.
+PAGE_ROWS = 1000
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
@@ -70,7 +72,8 @@ def _put_in_place(spark: SparkSession, path: str, cluster_by: Sequence[str]) ->
     rows = spark.read.parquet(_beside(path, "ready"))
     if PERIOD in rows.columns:
         rows.repartitionByRange(PERIOD, *cluster_by).sortWithinPartitions(PERIOD, *cluster_by) \
-            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(PERIOD).parquet(path)
+            .write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .option("parquet.page.row.count.limit", PAGE_ROWS).partitionBy(PERIOD).parquet(path)
     else:
         write_snapshot(rows, path, cluster_by)
     _mark_ready(spark, path, False)
@@ -83,15 +86,14 @@ def recover(spark: SparkSession, path: str, cluster_by: Sequence[str]) -> None:
         _put_in_place(spark, path, cluster_by)
 
 
-def replace(spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str]) -> DataFrame:
-    """Overwrite the table, or the buckets that ``df`` has, with ``df``, which may read from it; returns its rows.
+def replace(spark: SparkSession, df: DataFrame, path: str, cluster_by: Sequence[str]) -> None:
+    """Overwrite the table, or the buckets that ``df`` has, with ``df``, which may read from it.
 
-    ``recover`` makes good a stop on the way.  The rows returned can be read until the next ``replace``.
+    ``recover`` makes good a stop on the way.
     """
     df.write.mode("overwrite").parquet(_beside(path, "ready"))
     _mark_ready(spark, path, True)
     _put_in_place(spark, path, cluster_by)
-    return spark.read.schema(df.schema).parquet(_beside(path, "ready"))
 
 
 def merge_buckets(spark: SparkSession, new_rows: DataFrame, path: str, cluster_by: Sequence[str], time_col: str,
@@ -99,7 +101,8 @@ def merge_buckets(spark: SparkSession, new_rows: DataFrame, path: str, cluster_b
     """Rewrite the buckets that ``new_rows`` touch as ``merge`` of their stored rows (or None) and the new ones.
 
     A bucket's files are replaced, never added to, so their number stays bounded however many batches come.
-    Returns the rows of the touched buckets, or None without new rows.
+    Returns the rows of the touched buckets, or None without new rows.  They are read from the table, so filters on
+    the first columns of ``cluster_by`` skip what its files hold of other values.
     """
     recover(spark, path, cluster_by)
     new_rows = new_rows.withColumn(PERIOD, _period(time_col, bucket))
@@ -107,11 +110,15 @@ def merge_buckets(spark: SparkSession, new_rows: DataFrame, path: str, cluster_b
     touched = [row[0] for row in new_rows.select(PERIOD).distinct().collect()]
     if not touched:
         return None
-    stored = _stored(spark, path)
-    if stored is not None:
-        known = F.col(PERIOD).isin([period for period in touched if period is not None])
-        stored = stored.where(known | F.col(PERIOD).isNull() if None in touched else known).select(*new_rows.columns)
-    return replace(spark, merge(stored, new_rows), path, cluster_by)
+    known = F.col(PERIOD).isin([period for period in touched if period is not None])
+
+    def touched_buckets() -> DataFrame | None:
+        stored = _stored(spark, path)
+        return None if stored is None else stored.where(known | F.col(PERIOD).isNull() if None in touched else known)
+
+    stored = touched_buckets()
+    replace(spark, merge(None if stored is None else stored.select(*new_rows.columns), new_rows), path, cluster_by)
+    return touched_buckets()
 
 
 def table_mark(spark: SparkSession, path: str, time_col: str):

@@ -4,8 +4,9 @@ The chart's dated feeds are read as streams and unioned into one stream
 tagged with the feed name.  Each micro-batch
 
 1. adds its rows to a ``received`` table, whose touched time buckets are
-   rewritten into few files; rows carry their batch's id, so that a retried
-   batch replaces exactly its own;
+   rewritten into few files, clustered by feed, so that reading one feed
+   skips the others; rows carry their batch's id, so that a retried batch
+   replaces exactly its own;
 2. collects the (token_id, time) keys it touched;
 3. rebuilds those keys' chart rows from every row received so far, reading
    only the time buckets the batch touched;
@@ -68,8 +69,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Char
     def with_batch(stored: DataFrame | None, new: DataFrame) -> DataFrame:
         return new if stored is None else stored.where(F.col(BATCH) != batch_id).unionByName(new)
 
-    so_far = merge_buckets(spark, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), received, keys,
-                           spec.time_col, spec.bucket, with_batch)
+    so_far = merge_buckets(spark, batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")), received,
+                           [FEED, *keys], spec.time_col, spec.bucket, with_batch)
     if so_far is None:
         batch.unpersist()
         return

@@ -9,7 +9,7 @@ from assetlake.operators.keys import split_by_key
 from assetlake.plans import charts
 from assetlake.plans.market import live_price_front
 from assetlake.sources.schemas import FEED_SCHEMAS
-from assetlake.sources.tables import read_table
+from assetlake.sources.tables import merge_buckets, read_table
 from assetlake.streaming.bars import hourly_bars, start_bar_stream
 from assetlake.streaming.charts import HOURLY, feed_stream, start_chart_stream
 from assetlake.streaming.live_front import start_front_stream
@@ -83,6 +83,22 @@ def test_received_rows_stay_in_few_files(spark, tmp_path):
     assert sorted((r["volume"], r["trader_grade"]) for r in read_table(spark, paths[0]).collect()) == [(i, i) for i in map(float, range(8))]
 
 
+def test_reading_one_feed_of_a_bucket_skips_the_others(spark, tmp_path):
+    # 10,000 rows of each feed in one day, interleaved by asset, and one row of each without a time.
+    hours = F.when(F.col("id") < 20_000, F.lit(hour(0))).cast("timestamp_ntz")
+    rows = spark.range(20_002).select(F.concat(F.lit("feed"), F.col("id") % 2).alias("feed"),
+                                      F.col("id").alias("token_id"), hours.alias("timestamp"))
+    merge = lambda stored, new: new if stored is None else stored.unionByName(new)
+    received = merge_buckets(spark, rows, str(tmp_path / "received"), ["feed", "token_id", "timestamp"], "timestamp", "day", merge)
+    for feed, first in (("feed0", 0), ("feed1", 1)):
+        one = received.where(F.col("feed") == feed).select("token_id", "timestamp")
+        found = one.collect()
+        assert sorted(r["token_id"] for r in found) == [*range(first, 20_002, 2)]
+        assert [r["token_id"] for r in found if r["timestamp"] is None] == [20_000 + first]
+        scan = one._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() < 13_000
+
+
 def test_bar_stream_corrects_finished_hours(spark, tmp_path):
     folder, target, checkpoint = (str(tmp_path / x) for x in ("live", "bars", "ck"))
     row = lambda token, minute, price: (token, price, *[None] * 16, None if minute is None else hour(0) + dt.timedelta(minutes=minute))
