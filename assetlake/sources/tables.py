@@ -150,11 +150,10 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, keys: Sequence[s
         touched = [row[0] for row in incoming.select(_period(time_col, bucket)).distinct().collect() if row[0]]
         carried = stored.where(F.col(PERIOD).isin(touched) & F.col("token_id").isNotNull()) \
             .join(incoming.select(*keys).distinct(), list(keys), "left_anti")
-        result = carried.select(*result.columns).unionByName(result)
-        # Overwriting skips absent buckets, so an emptied one gets a row without a key, which readers leave out.
-        emptied = spark.createDataFrame([(period,) for period in touched], f"{PERIOD} int") \
-            .join(result.select(PERIOD).distinct(), PERIOD, "left_anti")
-        result = result.unionByName(emptied, allowMissingColumns=True)
+        # Overwriting skips absent buckets, and a touched one may be emptied.  So each gets a row without a key, which
+        # readers leave out and the next upsert drops.
+        keyless = spark.createDataFrame([(period,) for period in touched], f"{PERIOD} int")
+        result = carried.select(*result.columns).unionByName(result).unionByName(keyless, allowMissingColumns=True)
     replace(spark, result, path, keys)
     after = read_table(spark, path)
     return read_table(spark, _beside(path, "ready")) if after is None else after

@@ -105,3 +105,18 @@ def test_only_rows_that_share_a_key_are_compared(spark, tmp_path, monkeypatch):
     after = upsert(spark, rows, str(tmp_path / "t"), ["token_id", "date"], "date", str(tmp_path / "q"))
     assert compared == [[20, 20, 30, 31]]
     assert sorted(r["x"] for r in after.collect()) == [10, 20]
+
+
+def test_new_rows_are_put_together_once_for_a_table(spark, tmp_path, monkeypatch):
+    store = lambda rows: upsert(spark, rows, str(tmp_path / "t"), ["token_id", "date"], "date", str(tmp_path / "q"))
+    store(_bars(spark, (1, 1, 10), (1, 2, 20)))
+    plans, put = [], tables.replace
+
+    def watched(spark, df, *args):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return put(spark, df, *args)
+
+    monkeypatch.setattr(tables, "replace", watched)
+    after = store(_bars(spark, (2, 2, 30)))
+    assert sorted(r["x"] for r in after.collect()) == [10, 20, 30]
+    assert plans[0].count("Anti") == 2  # new rows without the repeated ones, stored rows without the new ones' keys
